@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subscriber_analytics.operators import cleaning, dashboard, reports
+from subscriber_analytics.operators import api_users, cleaning, dashboard, deliveries, export, quality, reports
 from subscriber_analytics.plans import warehouse
-from subscriber_analytics.plans.runs import WAREHOUSE_NAMESPACE, namespace
+from subscriber_analytics.plans.runs import WAREHOUSE_NAMESPACE, namespace, run_folder
 from subscriber_analytics.sources.tables import raw_users, read_table
 
 # Filter choices used when a dashboard job is run without parameters.
@@ -160,3 +160,124 @@ def dashboard_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame
     return dashboard.dashboard_request_answers(
         _users_rows(spark, tables_dir), read_table(spark, tables_dir, "filter_requests")
     )
+
+
+# ---- data checks and profiles ----------------------------------------------
+
+
+def _accepted_list(checks: DataFrame, column: str) -> list[str]:
+    """The accepted values declared for `column` in the check declarations."""
+    from pyspark.sql import functions as F
+
+    row = (
+        checks.where((F.col("check_name") == "accepted_values") & (F.col("column_name") == column))
+        .orderBy("check_id")
+        .select("accepted_values")
+        .first()
+    )
+    if row is None:
+        raise KeyError(f"no accepted_values check declared for {column!r}")
+    return list(row.accepted_values or [])
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of web API users without an email."""
+    return quality.check_not_null(read_table(spark, tables_dir, "app_users"), "email").select("id")
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emails held by more than one loaded user row."""
+    return quality.check_unique(_users_rows(spark, tables_dir), "email")
+
+
+def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan labels of loaded rows outside the declared list."""
+    allowed = _accepted_list(read_table(spark, tables_dir, "quality_checks"), "subscription_type")
+    return quality.check_accepted_values(_users_rows(spark, tables_dir), "subscription_type", allowed)
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every declared check on the staging and analytics models, with failure counts."""
+    staged = users_table(spark, tables_dir)
+    models = {"stg_users_csv": staged, "users_analytics": reports.users_analytics(staged)}
+    return quality.quality_report(models, read_table(spark, tables_dir, "quality_checks"))
+
+
+def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load users_csv, define its views and report the declared checks.
+
+    The check report is returned rather than raised, so failed checks can
+    be read; the load and views stay in place either way.
+    """
+    db = namespace(spark, WAREHOUSE_NAMESPACE)
+    return warehouse.build_warehouse(
+        raw_users(spark, tables_dir), read_table(spark, tables_dir, "quality_checks"), db, fail_on_error=False
+    )
+
+
+def profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schema, row count and column count of the loaded users table."""
+    return quality.profile_table(users_table(spark, tables_dir))
+
+
+def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 loaded users with the smallest ids."""
+    return quality.preview_rows(users_table(spark, tables_dir), 20, ("id",))
+
+
+def export_users_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the loaded users table as CSV files and return its lines."""
+    path = run_folder(spark, "users-export")
+    return export.export_table_csv(users_table(spark, tables_dir), path)
+
+
+# ---- web API users -----------------------------------------------------------
+
+
+def list_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return api_users.list_users(read_table(spark, tables_dir, "app_users"))
+
+
+def duplicate_app_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return api_users.duplicate_app_users(read_table(spark, tables_dir, "app_users"))
+
+
+def invalid_user_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return api_users.invalid_user_requests(read_table(spark, tables_dir, "user_requests"))
+
+
+def append_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows the posted requests append to the web API's users table."""
+    app = read_table(spark, tables_dir, "app_users")
+    return api_users.appended_users(read_table(spark, tables_dir, "user_requests"), api_users.next_user_id(app))
+
+
+# ---- deliveries -----------------------------------------------------------------
+
+
+def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.classify_users(raw_users(spark, tables_dir), keep=("src_file", "line_no", "landed_at"))
+
+
+def file_reject_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.file_reject_rates(_classified(spark, tables_dir))
+
+
+def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.reject_reason_summary(_classified(spark, tables_dir))
+
+
+def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.late_file_report(raw_users(spark, tables_dir), 1)
+
+
+def email_case_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.email_case_collisions(raw_users(spark, tables_dir))
+
+
+def daily_signups_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.daily_signups_by_plan(_users_rows(spark, tables_dir))
+
+
+def spend_percentiles_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.spend_percentiles_by_plan(_users_rows(spark, tables_dir))

@@ -118,3 +118,57 @@ def load_audit_counts(raw: DataFrame) -> DataFrame:
 def append_rows(df: DataFrame, database: str, table: str) -> None:
     """Append rows to a warehouse table, creating it if absent."""
     append_table(df, f"{database}.{table}")
+
+
+# The warehouse model over the staged users: rows and mean spend per plan.
+USERS_ANALYTICS_SQL = """
+SELECT subscription_type,
+       count(*) AS user_count,
+       CAST(sum(monthly_spend) AS DOUBLE) / count(monthly_spend) AS avg_spend
+FROM {source}
+GROUP BY subscription_type
+"""
+
+
+def register_model(spark: SparkSession, name: str, sql: str) -> DataFrame:
+    """Make a query a named view that later queries can read."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
+    return spark.table(name)
+
+
+class QualityChecksFailed(RuntimeError):
+    """Raised after a warehouse build when a declared check fails; the data stays loaded."""
+
+    def __init__(self, failed: list):
+        super().__init__(f"{len(failed)} data check(s) failed: " + ", ".join(str(c) for c in failed))
+        self.failed = failed
+
+
+def build_warehouse(
+    raw: DataFrame,
+    checks: DataFrame,
+    database: str,
+    fail_on_error: bool = True,
+    database_location: str | None = None,
+) -> DataFrame:
+    """Load users_csv, define the staging and analytics views, run every declared check.
+
+    A load that accepts nothing empties the table. The check report is
+    returned; with `fail_on_error` a failed check raises
+    QualityChecksFailed after the load, leaving the data and views in place.
+    """
+    from subscriber_analytics.operators.quality import quality_report
+
+    spark = raw.sparkSession
+    ingest_users(raw, database, on_empty="clear", database_location=database_location)
+    staged = register_model(spark, f"{database}.stg_users_csv", f"SELECT * FROM {database}.{USERS_TABLE_NAME}")
+    analytics = register_model(
+        spark, f"{database}.users_analytics", USERS_ANALYTICS_SQL.format(source=f"{database}.stg_users_csv")
+    )
+    report = quality_report({"stg_users_csv": staged, "users_analytics": analytics}, checks)
+    rows = report.collect()
+    result = spark.createDataFrame(rows, report.schema)
+    failed = [r.check_id for r in rows if not r.passed]
+    if failed and fail_on_error:
+        raise QualityChecksFailed(failed)
+    return result

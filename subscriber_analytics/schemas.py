@@ -45,7 +45,7 @@ CLEAN_USER_COLUMNS = T.StructType(
 )
 
 # The warehouse users table users_csv: a generated id, then the typed columns.
-USERS_TABLE = T.StructType([T.StructField("id", T.LongType())] + list(CLEAN_USER_COLUMNS.fields))
+USERS_TABLE = T.StructType([T.StructField("id", T.LongType(), nullable=False)] + list(CLEAN_USER_COLUMNS.fields))
 USERS_TABLE_COLUMNS = tuple(f.name for f in USERS_TABLE.fields)
 
 # Raw CSV text of export files, one physical line per row.
