@@ -85,7 +85,7 @@ def raw_line(prefix: str = "raw_") -> Column:
 
 def rejected_users(classified: DataFrame) -> DataFrame:
     """Quarantine rows: where they came from, why they failed and their raw text."""
-    keep = [c for c in ("src_file", "line_no", "landed_at") if c in classified.columns]
+    keep = [c for c in ("src_file", "file_name", "line_no", "landed_at") if c in classified.columns]
     return classified.where(F.col("reason").isNotNull()).select(
         *keep, "reason", raw_line().alias("raw_line")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from subscriber_analytics.operators import api_users, cleaning, dashboard, deliveries, export, quality, reports
 from subscriber_analytics.plans import warehouse
 from subscriber_analytics.plans.runs import WAREHOUSE_NAMESPACE, namespace, run_folder
+from subscriber_analytics.sources import csv_text
 from subscriber_analytics.sources.tables import raw_users, read_table
 
 # Filter choices used when a dashboard job is run without parameters.
@@ -281,3 +282,32 @@ def daily_signups_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spend_percentiles_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.spend_percentiles_by_plan(_users_rows(spark, tables_dir))
+
+
+# ---- CSV export files ------------------------------------------------------------
+
+
+def _csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "csv_lines")
+
+
+def scan_csv_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export records bound to the user columns by header name, as text, with a status."""
+    return csv_text.scan_csv_text(_csv_lines(spark, tables_dir))
+
+
+def scan_csv_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Well-formed export records with column types inferred from the data."""
+    return csv_text.scan_csv_inferred(_csv_lines(spark, tables_dir))
+
+
+def csv_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file: usable header, extra columns and record counts."""
+    return csv_text.csv_file_audit(_csv_lines(spark, tables_dir))
+
+
+def ingest_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reload users_csv from the export files and return the loaded table."""
+    db = namespace(spark, WAREHOUSE_NAMESPACE)
+    warehouse.ingest_csv_exports(_csv_lines(spark, tables_dir), db)
+    return spark.table(f"{db}.{warehouse.USERS_TABLE_NAME}")

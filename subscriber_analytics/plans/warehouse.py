@@ -172,3 +172,56 @@ def build_warehouse(
     if failed and fail_on_error:
         raise QualityChecksFailed(failed)
     return result
+
+
+# Order of records in CSV export files: file, then the line a record starts on.
+EXPORT_ORDER = ("file_name", "line_no")
+
+
+def _classified_exports(lines: DataFrame) -> DataFrame:
+    """Every export record with its reject reason: the scan status, else the cleaning rule."""
+    from subscriber_analytics.sources.csv_text import OK, scan_csv_text
+
+    scanned = scan_csv_text(lines)
+    classified = classify_users(scanned, keep=(*EXPORT_ORDER, "status"))
+    return classified.withColumn(
+        "reason", F.when(F.col("status") != F.lit(OK), F.col("status")).otherwise(F.col("reason"))
+    )
+
+
+def csv_export_users(lines: DataFrame) -> DataFrame:
+    """users_csv as loaded from CSV export lines: ids in (file_name, line_no) order."""
+    accepted = _classified_exports(lines).where(F.col("reason").isNull()).select(*EXPORT_ORDER, *CLEAN_COLUMNS)
+    return assign_consecutive_ids(accepted, EXPORT_ORDER, "id").select(*USERS_TABLE_COLUMNS)
+
+
+def ingest_csv_exports(
+    lines: DataFrame,
+    database: str,
+    table: str = USERS_TABLE_NAME,
+    quarantine: str = "users_csv_export_rejects",
+    database_location: str | None = None,
+) -> LoadAudit:
+    """Reload `database.table` from CSV export lines; rejects go to a quarantine table.
+
+    Records of a file whose header lacks a user column are rejected as
+    `missing_column`, records with the wrong field count as
+    `malformed_row`. Nothing accepted keeps the old rows.
+    """
+    spark = lines.sparkSession
+    ensure_namespace(spark, database, database_location)
+    target = f"{database}.{table}"
+    ensure_table(spark, target, USERS_TABLE)
+    observed = Observation("csv_export_load")
+    classified = _classified_exports(lines).observe(
+        observed,
+        F.count(F.lit(1)).alias("extracted"),
+        F.count_if(F.col("reason").isNull()).alias("accepted"),
+    )
+    rejects = rejected_users(classified).select("file_name", "line_no", "reason", "raw_line")
+    rejects.write.format("parquet").mode("overwrite").saveAsTable(f"{database}.{quarantine}")
+    metrics = observed.get
+    extracted, accepted = int(metrics["extracted"]), int(metrics["accepted"])
+    rows = csv_export_users(lines) if accepted > 0 else spark.createDataFrame([], USERS_TABLE)
+    loaded = refresh_table(rows, target, on_empty="keep", rows=accepted)
+    return LoadAudit(extracted, accepted, extracted - accepted, loaded)
