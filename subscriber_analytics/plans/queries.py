@@ -11,9 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subscriber_analytics.operators import api_users, cleaning, dashboard, deliveries, export, quality, reports
-from subscriber_analytics.plans import warehouse
-from subscriber_analytics.plans.runs import WAREHOUSE_NAMESPACE, namespace, run_folder
+from subscriber_analytics.operators import (
+    api_users,
+    cleaning,
+    clusters,
+    dashboard,
+    deliveries,
+    export,
+    history,
+    quality,
+    reports,
+    sketches,
+)
+from subscriber_analytics.plans import publishing, upserts, warehouse
+from subscriber_analytics.plans.runs import ANALYTICS_NAMESPACE, WAREHOUSE_NAMESPACE, namespace, run_folder
 from subscriber_analytics.sources import csv_text
 from subscriber_analytics.sources.tables import raw_users, read_table
 
@@ -311,3 +322,61 @@ def ingest_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = namespace(spark, WAREHOUSE_NAMESPACE)
     warehouse.ingest_csv_exports(_csv_lines(spark, tables_dir), db)
     return spark.table(f"{db}.{warehouse.USERS_TABLE_NAME}")
+
+
+# ---- history, sketches and clusters ---------------------------------------------
+
+
+def _accepted_with_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from subscriber_analytics.operators.ordering import SOURCE_ORDER
+
+    return cleaning.accepted_users(cleaning.classify_users(raw_users(spark, tables_dir), keep=SOURCE_ORDER))
+
+
+def plan_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated plan versions per email across deliveries."""
+    from pyspark.sql import functions as F
+
+    rows = _accepted_with_order(spark, tables_dir).where(F.col("email") != F.lit(""))
+    return history.plan_change_history(rows, "email", "subscription_type")
+
+
+def incremental_upsert_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every landed file not merged yet into the users-by-email table."""
+    db = namespace(spark, WAREHOUSE_NAMESPACE)
+    return upserts.upsert_users_by_email(raw_users(spark, tables_dir), db)
+
+
+def approx_distinct_emails_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_emails_by_country(_users_rows(spark, tables_dir))
+
+
+def approx_spend_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_spend_quantiles(_users_rows(spark, tables_dir))
+
+
+def approx_top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_top_cities(_users_rows(spark, tables_dir), 20)
+
+
+def duplicate_account_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of loaded rows linked by shared email or by name, city and sign-up date."""
+    return clusters.duplicate_account_clusters(_accepted_with_order(spark, tables_dir))
+
+
+# ---- publishing ------------------------------------------------------------------
+
+
+def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the three reports to Parquet, CSV and analytics tables; return the manifest."""
+    ns = namespace(spark, ANALYTICS_NAMESPACE)
+    out = run_folder(spark, "reports")
+    return publishing.publish_reports(raw_users(spark, tables_dir), out, ns)
+
+
+def store_report_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the geography report, then publish it as analytics.geo_segmentation."""
+    ns = namespace(spark, ANALYTICS_NAMESPACE)
+    out = run_folder(spark, "reports")
+    publishing.publish_reports(raw_users(spark, tables_dir), out, ns, only=("geo_segmentation",))
+    return publishing.store_report_table(spark, "geo_segmentation", out, ns)
