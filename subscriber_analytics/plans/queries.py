@@ -19,6 +19,7 @@ from subscriber_analytics.operators import (
     deliveries,
     export,
     history,
+    models,
     quality,
     reports,
     sketches,
@@ -380,3 +381,19 @@ def store_report_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "reports")
     publishing.publish_reports(raw_users(spark, tables_dir), out, ns, only=("geo_segmentation",))
     return publishing.store_report_table(spark, "geo_segmentation", out, ns)
+
+
+# ---- learned segments and activity scores ------------------------------------------
+
+
+def user_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """K-means behaviour segments of users, one row per email."""
+    inputs = models.segment_inputs(_accepted_with_order(spark, tables_dir), reports.DEFAULT_AS_OF)
+    return models.user_segments(inputs)
+
+
+def churn_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on deliveries before 2025-11-01, save the model, score later rows."""
+    examples = models.activity_examples(_accepted_with_order(spark, tables_dir))
+    model = models.train_activity_model(examples, models.DEFAULT_TRAIN_BEFORE, run_folder(spark, "activity-model"))
+    return models.score_activity(model, examples).select("src_file", "line_no", "score")
