@@ -343,8 +343,15 @@ def plan_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_upsert_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every landed file not merged yet into the users-by-email table."""
-    db = namespace(spark, WAREHOUSE_NAMESPACE)
+    """Merge every landed file not merged yet into the users-by-email table.
+
+    The merged table accumulates across runs, so each input folder keeps its
+    own namespace: rerunning on the same folder merges nothing new.
+    """
+    import hashlib
+
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
+    db = namespace(spark, f"{WAREHOUSE_NAMESPACE}_{digest}")
     return upserts.upsert_users_by_email(raw_users(spark, tables_dir), db)
 
 
