@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import math
 import os
 import shutil
 import time
@@ -73,11 +74,13 @@ def test_summary_stream_keeps_first_email_across_batches(spark, sf001, scratch_d
     firsts = os.path.join(scratch_dir, "firsts")
     _run_in_two_parts(spark, raw, scratch_dir,
                       lambda s: jobs.start_subscription_summary(s, firsts, os.path.join(scratch_dir, "ckpt")))
-    got = {r.subscription_type: (r.nb_users, round(r.total_revenue, 6))
+    got = {r.subscription_type: (r.nb_users, r.total_revenue)
            for r in jobs.subscription_summary_from_firsts(spark, firsts).collect()}
-    want = {r.subscription_type: (r.nb_users, round(r.total_revenue, 6))
+    want = {r.subscription_type: (r.nb_users, r.total_revenue)
             for r in reports.subscription_summary(reports.report_view(raw)).collect()}
-    assert got == want
+    assert got.keys() == want.keys()
+    for plan, (n, total) in want.items():
+        assert got[plan][0] == n and math.isclose(got[plan][1], total, rel_tol=1e-12)
 
 
 def test_signup_windows_stream(spark, sf001, scratch_dir):
