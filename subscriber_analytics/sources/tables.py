@@ -14,6 +14,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it has fewer splits than cores.
+
+    A table stored as a few large row groups scans in a few tasks, and
+    the parsing that follows would run on those few cores alone. A large
+    table already has many splits and is left as it is, so this costs a
+    shuffle only where the input is small.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table with its fixed schema; no inference pass.
 
@@ -24,7 +38,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(tables_dir, name))
+    return spread(reader.parquet(table_path(tables_dir, name)))
 
 
 def raw_users(spark: SparkSession, tables_dir: str) -> DataFrame:
