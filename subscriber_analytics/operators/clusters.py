@@ -11,9 +11,10 @@ Rounds stop when no label changes; each round is checkpointed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subscriber_analytics.operators.ordering import assign_consecutive_ids
 from subscriber_analytics.session import reliable_checkpoint
 
 NODE = ("src_file", "line_no")
@@ -31,22 +32,21 @@ def identity_keys(rows: DataFrame) -> DataFrame:
     return edges.where(F.col("key").isNotNull()).distinct()
 
 
-def _label(prefix: str = "") -> Column:
-    return F.struct(F.col(prefix + "src_file").alias("src_file"), F.col(prefix + "line_no").alias("line_no"))
-
-
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label each node with the smallest node of its component, by (src_file, line_no)."""
-    labels = reliable_checkpoint(nodes.select(*NODE, _label().alias("label")))
+    """Label each `node` (a long) with the smallest node of its component.
+
+    `edges` link nodes to keys; two nodes sharing a key are connected.
+    """
+    edges = reliable_checkpoint(edges.select("node", "key").distinct())
+    labels = reliable_checkpoint(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
-        key_labels = edges.join(labels, list(NODE)).groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(key_labels, "key").groupBy(*NODE).agg(F.min("key_label").alias("offer"))
-        updated = labels.join(offered, list(NODE), "left").select(
-            *NODE,
-            F.when(F.col("offer").isNotNull() & (F.col("offer") < F.col("label")), F.col("offer"))
-            .otherwise(F.col("label"))
-            .alias("label"),
-            (F.col("offer").isNotNull() & (F.col("offer") < F.col("label"))).alias("_changed"),
+        key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
+        offered = edges.join(key_labels, "key").groupBy("node").agg(F.min("key_label").alias("offer"))
+        better = F.col("offer").isNotNull() & (F.col("offer") < F.col("label"))
+        updated = labels.join(offered, "node", "left").select(
+            "node",
+            F.when(better, F.col("offer")).otherwise(F.col("label")).alias("label"),
+            better.alias("_changed"),
         )
         updated = reliable_checkpoint(updated)
         changed = updated.where("_changed").limit(1).count()
@@ -57,13 +57,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
 
 
 def duplicate_account_clusters(rows: DataFrame) -> DataFrame:
-    """Per distinct row: its cluster's smallest (src_file, line_no) and the cluster size."""
-    nodes = rows.select(*NODE).distinct()
-    labels = connected_components(nodes, identity_keys(rows))
+    """Per distinct row: its cluster's smallest (src_file, line_no) and the cluster size.
+
+    Rows are numbered in (src_file, line_no) order first, so labels are
+    plain longs whose minimum is the cluster's smallest row.
+    """
+    nodes = reliable_checkpoint(assign_consecutive_ids(rows.select(*NODE).distinct(), NODE, "node"))
+    edges = identity_keys(rows).join(nodes, list(NODE)).select("node", "key")
+    labels = connected_components(nodes.select("node"), edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        *NODE,
-        F.col("label.src_file").alias("cluster_file"),
-        F.col("label.line_no").alias("cluster_line"),
-        "cluster_size",
+    smallest = nodes.select(
+        F.col("node").alias("label"), F.col("src_file").alias("cluster_file"), F.col("line_no").alias("cluster_line")
+    )
+    return (
+        labels.join(nodes, "node")
+        .join(sizes, "label")
+        .join(smallest, "label")
+        .select(*NODE, "cluster_file", "cluster_line", "cluster_size")
     )

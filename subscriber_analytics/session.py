@@ -4,6 +4,7 @@ checkpoint folder used to cut long lineages."""
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,8 +54,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame in the shared checkpoint folder and cut its lineage.
 
-    Later stages read the written files, so a lost executor costs a re-read
-    rather than a recomputation that could lay rows out differently.
+    The rows are written once as Parquet under a new folder of the shared
+    checkpoint folder and read back, so later stages read files: a lost
+    executor costs a re-read, never a recomputation that could lay rows
+    out differently. (An RDD checkpoint would compute the rows twice, once
+    for the action and once for the checkpoint file.)
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/frames/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
