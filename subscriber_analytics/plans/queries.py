@@ -166,7 +166,9 @@ def dashboard_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.dashboard_cube(_users_rows(spark, tables_dir))
+    """The four breakdowns for every plan and country filter choice."""
+    cube = dashboard.dashboard_cube(_users_rows(spark, tables_dir))
+    return cube.select("plan_filter", "country_filter", "panel", "key", "value")
 
 
 def dashboard_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -194,23 +194,6 @@ _FIRST_ROW_SCHEMA = T.StructType(
 _SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
 
 
-def _first_row_once(key, batches, state):
-    """Emit an email's first row in source order, once; later rows never count."""
-    best = None
-    for pdf in batches:
-        if state.exists or pdf.empty:
-            continue
-        top = pdf.sort_values(["landed_at", "src_file", "line_no"], kind="mergesort").head(1)
-        if best is None:
-            best = top
-        else:
-            both = pd.concat([best, top]).sort_values(["landed_at", "src_file", "line_no"], kind="mergesort")
-            best = both.head(1)
-    if best is not None and not state.exists:
-        state.update((True,))
-        yield best[[f.name for f in _FIRST_ROW_SCHEMA.fields]]
-
-
 def start_subscription_summary(
     stream: DataFrame, firsts_path: str, checkpoint: str, available_now: bool = True, wait: bool = True
 ) -> StreamingQuery:
@@ -220,9 +203,25 @@ def start_subscription_summary(
     later batch never counts an email again. Within an email's group only
     the best row so far is held, whatever the group's size.
     """
+    order = ["landed_at", "src_file", "line_no"]
+    columns = [f.name for f in _FIRST_ROW_SCHEMA.fields]
+
+    # Defined here so that it travels to the Python workers by value.
+    def first_row_once(key, batches, state):
+        """Emit an email's first row in source order, once; later rows never count."""
+        best = None
+        for pdf in batches:
+            if state.exists or pdf.empty:
+                continue
+            top = pdf.sort_values(order, kind="mergesort").head(1)
+            best = top if best is None else pd.concat([best, top]).sort_values(order, kind="mergesort").head(1)
+        if best is not None and not state.exists:
+            state.update((True,))
+            yield best[columns]
+
     view = reports.report_view(stream).dropna(subset=["email", "age", "monthly_spend"])
-    firsts = view.select(*[f.name for f in _FIRST_ROW_SCHEMA.fields]).groupBy("email").applyInPandasWithState(
-        _first_row_once, _FIRST_ROW_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    firsts = view.select(*columns).groupBy("email").applyInPandasWithState(
+        first_row_once, _FIRST_ROW_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     query = _writer(firsts, checkpoint, available_now).outputMode("append").format("parquet").start(firsts_path)
     return _run(query, wait)
