@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from subscriber_analytics.functions import business_date, normalize_email, utc_date
 from subscriber_analytics.operators.cleaning import REJECT_REASONS
+from subscriber_analytics.operators.ordering import running_totals
 
 
 def _reason_rank():
@@ -111,26 +112,24 @@ def nearest_rank_percentiles(
     """Exact nearest-rank percentiles of `value` per `key`, with count, min and max.
 
     The value at position ceil(p * n) in ascending order. Rows are first
-    counted per distinct (key, value), so the ordered pass per key runs
-    over distinct values rather than rows.
+    counted per distinct (key, value); a running total of those counts in
+    (key, value) order, computed across range partitions, ranks every
+    value, so no key's values have to meet in one task.
     """
     counted = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(key)
-    running = counted.select(
-        key,
-        value,
-        F.sum("_c").over(w.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
-        F.sum("_c").over(w).alias("_n"),
+    ranked = running_totals(counted, (key, value), "_c", "_cum")
+    per_key = ranked.groupBy(F.col(key).alias("_key")).agg(
+        F.sum("_c").alias("_n"), F.min(F.col("_cum") - F.col("_c")).alias("_base")
     )
-    aggs = [
-        F.max("_n").cast("long").alias("n"),
-        F.min(value).alias("min_" + value),
-    ]
+    within = ranked.join(per_key, F.col(key).eqNullSafe(F.col("_key"))).select(
+        key, value, (F.col("_cum") - F.col("_base")).alias("_rank"), "_n"
+    )
+    aggs = [F.max("_n").cast("long").alias("n"), F.min(value).alias("min_" + value)]
     for name, pct in percents:
         target = _ceil_rank(F.col("_n"), pct, 100)
-        aggs.append(F.min(F.when(F.col("_cum") >= target, F.col(value))).alias(name))
+        aggs.append(F.min(F.when(F.col("_rank") >= target, F.col(value))).alias(name))
     aggs.append(F.max(value).alias("max_" + value))
-    return running.groupBy(key).agg(*aggs)
+    return within.groupBy(key).agg(*aggs)
 
 
 def spend_percentiles_by_plan(users: DataFrame) -> DataFrame:

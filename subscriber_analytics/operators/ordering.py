@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from subscriber_analytics.session import reliable_checkpoint
 
@@ -87,3 +88,55 @@ def assign_consecutive_ids(
         id_col, (F.col("_offset") + F.col("_pos") + F.lit(start)).cast("long")
     )
     return numbered.select(id_col, *[c for c in df.columns if c != id_col])
+
+
+def running_totals(
+    df: DataFrame,
+    order_by: Sequence[str],
+    weight: str,
+    out: str = "running_total",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Inclusive running sum of `weight` over the whole frame in `order_by` order.
+
+    Like `assign_consecutive_ids` with weights: rows are range-partitioned
+    (with a tie-break, so a run of equal keys is split too), each sorted
+    partition is summed cumulatively with pandas, and one offset per
+    partition, from a table of partition totals, makes the sums global.
+    Rows tied on the whole order get their running sums in arbitrary order.
+    """
+    n = _partition_count(df, num_partitions)
+    tie = "_tie"
+    order = [F.col(c) for c in order_by] + [F.col(tie)]
+    ranged = (
+        df.withColumn(tie, F.monotonically_increasing_id())
+        .repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+    )
+    local_name = "_local_total"
+    schema = T.StructType(list(ranged.schema.fields) + [T.StructField(local_name, T.LongType())])
+
+    # Defined here so that it travels to the Python workers by value.
+    def local_sums(batches):
+        carry = 0
+        for pdf in batches:
+            sums = pdf[weight].astype("int64").cumsum() + carry
+            if len(sums):
+                carry = int(sums.iloc[-1])
+            pdf[local_name] = sums
+            yield pdf
+
+    local = reliable_checkpoint(ranged.mapInPandas(local_sums, schema))
+    totals = local.groupBy("_part").agg(F.sum(weight).alias("_total"))
+    # One row per partition: bounded by the partition count.
+    offsets = totals.select(
+        "_part",
+        F.coalesce(
+            F.sum("_total").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    summed = local.join(F.broadcast(offsets), "_part").withColumn(
+        out, (F.col("_offset") + F.col(local_name)).cast("long")
+    )
+    return summed.select(*df.columns, out)

@@ -59,3 +59,28 @@ def test_keep_first_plan_has_no_window(spark):
     df = spark.createDataFrame(_rows(100), SCHEMA)
     plan = keep_first(df, ["email"])._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
+
+
+def test_running_totals_match_python(spark):
+    import random
+
+    from subscriber_analytics.operators.ordering import running_totals
+
+    rnd = random.Random(9)
+    # One key holds most rows, as a dominant plan would.
+    rows = [("hot" if rnd.random() < 0.6 else f"k{rnd.randint(0, 9)}", rnd.randint(0, 300), rnd.randint(1, 5))
+            for _ in range(4000)]
+    df = spark.createDataFrame(rows, "key string, value int, w long").repartition(3)
+    got = running_totals(df, ("key", "value"), "w", "cum", num_partitions=7).collect()
+    ordered = sorted(rows, key=lambda r: (r[0], r[1]))
+    totals, cum = {}, 0
+    for k, v, w in ordered:
+        cum += w
+        totals.setdefault((k, v), []).append(cum)
+    # Ties on (key, value) may take their sums in any order; the last one is fixed.
+    last = {kv: max(c) for kv, c in totals.items()}
+    seen: dict = {}
+    for r in got:
+        seen.setdefault((r.key, r.value), []).append(r.cum)
+    assert {kv: max(c) for kv, c in seen.items()} == last
+    assert len(got) == len(rows)
