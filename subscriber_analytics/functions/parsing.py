@@ -102,7 +102,7 @@ def parse_date_lenient(c: Column | str) -> Column:
 
 
 def as_of_date(as_of: str | _dt.date | None) -> Column:
-    """The reference day for day counts: a given date, or today."""
+    """The as-of day for day counts: a given date, or today."""
     if as_of is None:
         return F.current_date()
     return F.lit(as_of if isinstance(as_of, _dt.date) else _dt.date.fromisoformat(as_of))
@@ -127,7 +127,7 @@ def utc_date(ts: Column | str) -> Column:
 def utc_wall_clock(ts: Column | str) -> Column:
     """An instant as UTC wall-clock time (timestamp_ntz), whatever the session time zone."""
     seconds = (F.unix_micros(_col(ts)).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
-    epoch = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 

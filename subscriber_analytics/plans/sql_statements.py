@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB that states what several jobs return.
+"""SQL for DuckDB that states what several jobs return.
 
 Each `sql/<name>.sql` file is a query over the input tables registered as
 views under their own names (raw_users, app_users, quality_checks, ...).
@@ -101,6 +101,6 @@ def compose(file_name: str) -> str:
     return prefix + "\n" + body
 
 
-def reference_sql() -> dict[str, str]:
+def stated_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL stating its result."""
     return {name: compose(f) for name, f in _QUERIES.items()}

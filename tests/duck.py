@@ -1,4 +1,4 @@
-"""Run the reference SQL in DuckDB over a folder of input tables, and compare rows."""
+"""Run the stated SQL in DuckDB over a folder of input tables, and compare rows."""
 
 from __future__ import annotations
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from subscriber_analytics.operators.export import csv_lines, export_table_csv
 from subscriber_analytics.plans import publishing, warehouse
-from subscriber_analytics.plans.reference_sql import reference_sql
+from subscriber_analytics.plans.sql_statements import stated_sql
 from subscriber_analytics.sinks.catalog import refresh_table
 from subscriber_analytics.sources.tables import raw_users, read_table
 
@@ -71,7 +71,7 @@ def test_build_warehouse_reports_and_keeps_data(spark, sf001):
         warehouse.build_warehouse(raw, checks, db, fail_on_error=True)
     assert spark.table(f"{db}.stg_users_csv").count() == spark.table(f"{db}.users_csv").count() > 0
     report = warehouse.build_warehouse(raw, checks, db, fail_on_error=False)
-    expected = connect(sf001).sql(reference_sql()["quality_report"])
+    expected = connect(sf001).sql(stated_sql()["quality_report"])
     assert same_rows(rows(report.collect()), rows(expected.fetchall()))
     analytics = spark.table(f"{db}.users_analytics")
     assert analytics.agg(F.sum("user_count")).first()[0] == spark.table(f"{db}.users_csv").count()
@@ -91,7 +91,7 @@ def test_publish_reports(spark, sf001, scratch_dir):
             lines = list(csv.reader(fh))
         assert lines[0] == table.columns and len(lines) == r.row_count + 1
     geo = spark.table(f"{ns}.geo_segmentation")
-    expected = con.sql(reference_sql()["geo_segmentation"])
+    expected = con.sql(stated_sql()["geo_segmentation"])
     assert same_rows(rows(geo.collect()), rows(expected.fetchall()))
 
 
