@@ -40,10 +40,12 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = SOU
     return df.groupBy(*keys).agg(first).select(*keys, "_first.*").select(*df.columns)
 
 
-def _partition_count(df: DataFrame, num_partitions: int | None) -> int:
+def _range_partitioned(df: DataFrame, order: list, num_partitions: int | None) -> DataFrame:
+    """Range-partition on `order`: a fixed count if given, else the session's
+    shuffle partitions, which adaptive execution may merge when they are small."""
     if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        return df.repartitionByRange(num_partitions, *order)
+    return df.repartitionByRange(*order)
 
 
 def assign_consecutive_ids(
@@ -59,12 +61,11 @@ def assign_consecutive_ids(
     The ranged layout is checkpointed before counting, so the counts and
     the numbering read the same files even if an executor is lost.
     """
-    n = _partition_count(df, num_partitions)
     tie = "_tie"
     keyed = df.withColumn(tie, F.monotonically_increasing_id())
     order = [F.col(c) for c in order_by] + [F.col(tie)]
     ranged = (
-        keyed.repartitionByRange(n, *order)
+        _range_partitioned(keyed, order, num_partitions)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn(
@@ -105,12 +106,10 @@ def running_totals(
     partition, from a table of partition totals, makes the sums global.
     Rows tied on the whole order get their running sums in arbitrary order.
     """
-    n = _partition_count(df, num_partitions)
     tie = "_tie"
     order = [F.col(c) for c in order_by] + [F.col(tie)]
     ranged = (
-        df.withColumn(tie, F.monotonically_increasing_id())
-        .repartitionByRange(n, *order)
+        _range_partitioned(df.withColumn(tie, F.monotonically_increasing_id()), order, num_partitions)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
     )

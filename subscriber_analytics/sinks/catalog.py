@@ -69,3 +69,64 @@ def append_table(df: DataFrame, name: str) -> None:
         df.select(*existing).write.format("parquet").mode("append").saveAsTable(name)
     else:
         df.write.format("parquet").saveAsTable(name)
+
+
+def scan_table(spark: SparkSession, name: str) -> DataFrame:
+    """Read a whole catalog table."""
+    return spark.table(name)
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read a database table over JDBC, split into ranges of a numeric column when given.
+
+    Without a partition column the read is a single task, which suits only
+    small tables; give `id` and its bounds for the users table.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower_bound))
+            .option("upperBound", str(upper_bound))
+            .option("numPartitions", str(num_partitions or spark.sparkContext.defaultParallelism))
+        )
+    return reader.load()
+
+
+def write_jdbc_table(
+    df: DataFrame,
+    url: str,
+    table: str,
+    properties: dict | None = None,
+    mode: str = "overwrite",
+    batch_size: int = 10_000,
+    writers: int | None = None,
+) -> None:
+    """Write to a database table over JDBC in batches from parallel writers.
+
+    Overwrite truncates the table instead of dropping it, so its declared
+    types and constraints stay. A JDBC overwrite is not atomic for readers.
+    """
+    out = df.coalesce(writers) if writers else df
+    writer = (
+        out.write.format("jdbc")
+        .mode(mode)
+        .option("url", url)
+        .option("dbtable", table)
+        .option("truncate", "true")
+        .option("batchsize", str(batch_size))
+    )
+    for k, v in (properties or {}).items():
+        writer = writer.option(k, v)
+    writer.save()
