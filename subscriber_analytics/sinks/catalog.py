@@ -33,6 +33,7 @@ def refresh_table(df: DataFrame, name: str, on_empty: str = "keep", rows: int |
     live table untouched. With `on_empty='keep'` an empty input keeps the
     old rows; with `'clear'` it empties the table. Columns are aligned to
     the existing table by name. Returns the number of rows now loaded.
+    `rows`, when the caller already knows it, spares counting the input.
     """
     if on_empty not in ("keep", "clear"):
         raise ValueError("on_empty must be 'keep' or 'clear'")
@@ -40,14 +41,19 @@ def refresh_table(df: DataFrame, name: str, on_empty: str = "keep", rows: int |
     if spark.catalog.tableExists(name):
         existing = [f.name for f in spark.table(name).schema.fields]
         df = df.select(*existing)
-    if rows is None:
-        rows = df.count()
     if rows == 0 and on_empty == "keep":
         ensure_table(spark, name, df.schema)
         return spark.table(name).count()
     staging, previous = f"{name}__staging", f"{name}__previous"
     spark.sql(f"DROP TABLE IF EXISTS {_quote(staging)}")
     df.write.format("parquet").mode("overwrite").saveAsTable(staging)
+    if rows is None:
+        # Counting the written staging table reads Parquet footers only.
+        rows = spark.table(staging).count()
+        if rows == 0 and on_empty == "keep":
+            spark.sql(f"DROP TABLE IF EXISTS {_quote(staging)}")
+            ensure_table(spark, name, df.schema)
+            return spark.table(name).count()
     spark.sql(f"DROP TABLE IF EXISTS {_quote(previous)}")
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(previous)}")
