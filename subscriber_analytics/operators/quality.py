@@ -117,9 +117,13 @@ def quality_report(models: Mapping[str, DataFrame], checks: DataFrame) -> DataFr
     )
 
 
-def profile_table(df: DataFrame) -> DataFrame:
-    """Schema, row count and column count of a table, one row per column."""
-    fields: list[T.StructField] = list(df.schema.fields)
+def profile_table(df: DataFrame, declared: T.StructType | None = None) -> DataFrame:
+    """Schema, row count and column count of a table, one row per column.
+
+    Files such as Parquet report every column as nullable; pass the table's
+    declared schema to report the declared types and nullability instead.
+    """
+    fields: list[T.StructField] = list((declared or df.schema).fields)
     entries = F.array(
         *[
             F.struct(

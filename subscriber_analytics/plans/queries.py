@@ -232,7 +232,9 @@ def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Schema, row count and column count of the loaded users table."""
-    return quality.profile_table(users_table(spark, tables_dir))
+    from subscriber_analytics.schemas import USERS_TABLE
+
+    return quality.profile_table(users_table(spark, tables_dir), USERS_TABLE)
 
 
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

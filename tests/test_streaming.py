@@ -100,3 +100,29 @@ def test_signup_windows_stream(spark, sf001, scratch_dir):
         want[day] = (on + (0 if late else f.n), off + (f.n if late else 0))
         horizon = day if horizon is None else max(horizon, day)
     assert got == {(d, a, b) for d, (a, b) in want.items()}
+
+
+def test_append_users_stream_equals_batch(spark, sf001, scratch_dir):
+    from subscriber_analytics.operators import api_users
+    from subscriber_analytics.sources.tables import read_table
+
+    requests = read_table(spark, sf001, "user_requests")
+    first_id = api_users.next_user_id(read_table(spark, sf001, "app_users"))
+    months = [r.m for r in requests.select(F.date_format("received_at", "yyyy-MM").alias("m")).distinct().orderBy("m").collect()]
+    staged = []
+    for i, m in enumerate(months):
+        out = os.path.join(scratch_dir, "staging", str(i))
+        requests.where(F.date_format("received_at", "yyyy-MM") == m).coalesce(1).write.parquet(out)
+        staged.append(glob.glob(os.path.join(out, "*.parquet"))[0])
+    landing = os.path.join(scratch_dir, "landing")
+    appended, refused = os.path.join(scratch_dir, "appended"), os.path.join(scratch_dir, "refused")
+    half = len(staged) // 2
+    for first, stop in ((0, half), (half, len(staged))):
+        _release(staged, landing, first, stop)
+        jobs.start_append_users(sources.posted_requests(spark, landing), first_id, appended, refused,
+                                os.path.join(scratch_dir, "ckpt"))
+    got = sorted(tuple(r) for r in jobs.read_batches(spark, appended).collect())
+    want = sorted(tuple(r) for r in api_users.appended_users(requests, first_id).collect())
+    assert got == want
+    refused_rows = jobs.read_batches(spark, refused).count()
+    assert refused_rows == api_users.invalid_user_requests(requests).count()
