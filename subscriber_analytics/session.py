@@ -23,6 +23,12 @@ def build_session(master: str | None = None, app_name: str = "subscriber-analyti
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # Streaming state (seen emails, running counts) kept on local disk by
+        # RocksDB rather than on the executor heap.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if master:
         builder = builder.master(master)

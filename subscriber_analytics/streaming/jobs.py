@@ -246,19 +246,30 @@ def start_append_users(
 ) -> StreamingQuery:
     """Append accepted requests with consecutive ids, continuing from earlier batches.
 
-    A batch's ids start after the largest id earlier batches wrote (or at
-    `first_id`); a re-run of a batch rewrites its own partition, so a
+    A batch's ids start after the largest id earlier batches handed out (or
+    at `first_id`). Each batch records its last id in a small progress
+    folder, one row per batch, so finding the next id never rescans the
+    appended users. A re-run of a batch rewrites its own partitions, so a
     restart never appends a request twice.
     """
+    progress_path = appended_path.rstrip("/") + "_progress"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = earlier_batches(spark, appended_path, batch_id)
-        top = earlier.agg(F.max("id")).first()[0] if earlier is not None else None
+        earlier = earlier_batches(spark, progress_path, batch_id)
+        top = earlier.agg(F.max("last_id")).first()[0] if earlier is not None else None
         start = first_id if top is None else top + 1
-        parsed = api_users.parse_requests(batch)
-        write_batch(api_users.appended_users(batch, start), appended_path, batch_id)
-        write_batch(parsed.where(F.col("reason").isNotNull()).select("request_id", "reason"), refused_path, batch_id)
+        parsed = api_users.parse_requests(batch).cache()
+        try:
+            appended = api_users.appended_users(batch, start)
+            write_batch(appended, appended_path, batch_id)
+            accepted = parsed.where(F.col("reason").isNull()).count()
+            write_batch(parsed.where(F.col("reason").isNotNull()).select("request_id", "reason"), refused_path, batch_id)
+            last = spark.createDataFrame([(start + accepted - 1,)], "last_id bigint") if accepted else None
+            if last is not None:
+                write_batch(last, progress_path, batch_id)
+        finally:
+            parsed.unpersist()
 
     query = _writer(stream, checkpoint, available_now).foreachBatch(process).start()
     return _run(query, wait)
