@@ -71,6 +71,7 @@ def users_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _users_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted rows of the load without ids, for aggregates that do not need them."""
     return warehouse.users_rows(raw_users(spark, tables_dir))
 
 
@@ -85,6 +86,7 @@ def count_users_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows as the reports read them."""
     return reports.report_view(raw_users(spark, tables_dir))
 
 
@@ -137,26 +139,32 @@ def filter_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_by_subscription(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users per plan in the loaded table, most frequent first."""
     return dashboard.count_by_subscription(_users_rows(spark, tables_dir))
 
 
 def count_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users per country in the loaded table, most frequent first."""
     return dashboard.count_by_country(_users_rows(spark, tables_dir))
 
 
 def count_by_active_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active and inactive user counts in the loaded table."""
     return dashboard.count_by_active_status(_users_rows(spark, tables_dir))
 
 
 def avg_age_by_subscription(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean age per plan in the loaded table."""
     return dashboard.avg_age_by_subscription(_users_rows(spark, tables_dir))
 
 
 def top_countries_by_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten countries with the most loaded users."""
     return dashboard.top_countries(_users_rows(spark, tables_dir), 10)
 
 
 def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted distinct plans and countries offered as dashboard filters."""
     return dashboard.filter_options(_users_rows(spark, tables_dir))
 
 
@@ -172,6 +180,7 @@ def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four breakdowns each logged dashboard filter request would show."""
     return dashboard.dashboard_request_answers(
         _users_rows(spark, tables_dir), read_table(spark, tables_dir, "filter_requests")
     )
@@ -252,14 +261,17 @@ def export_users_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def list_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The web API's users with one JSON object each, nulls written out."""
     return api_users.list_users(read_table(spark, tables_dir, "app_users"))
 
 
 def duplicate_app_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Email addresses registered more than once in the web API's users."""
     return api_users.duplicate_app_users(read_table(spark, tables_dir, "app_users"))
 
 
 def invalid_user_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add-user requests that cannot be appended, with the first reason."""
     return api_users.invalid_user_requests(read_table(spark, tables_dir, "user_requests"))
 
 
@@ -273,30 +285,37 @@ def append_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows with their typed columns and reject reason."""
     return cleaning.classify_users(raw_users(spark, tables_dir), keep=("src_file", "line_no", "landed_at"))
 
 
 def file_reject_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: rows read, rows rejected and the most common reason."""
     return deliveries.file_reject_rates(_classified(spark, tables_dir))
 
 
 def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected rows per reason across all deliveries."""
     return deliveries.reject_reason_summary(_classified(spark, tables_dir))
 
 
 def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that landed more than a day after their business date."""
     return deliveries.late_file_report(raw_users(spark, tables_dir), 1)
 
 
 def email_case_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emails arriving in spellings that differ only in case or surrounding space."""
     return deliveries.email_case_collisions(raw_users(spark, tables_dir))
 
 
 def daily_signups_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sign-ups per day and plan, with distinct emails."""
     return deliveries.daily_signups_by_plan(_users_rows(spark, tables_dir))
 
 
 def spend_percentiles_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median and 90th percentile of spend per plan."""
     return deliveries.spend_percentiles_by_plan(_users_rows(spark, tables_dir))
 
 
@@ -304,6 +323,7 @@ def spend_percentiles_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines of CSV export files."""
     return read_table(spark, tables_dir, "csv_lines")
 
 
@@ -333,6 +353,7 @@ def ingest_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _accepted_with_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted rows with their delivery order columns."""
     from subscriber_analytics.operators.ordering import SOURCE_ORDER
 
     return cleaning.accepted_users(cleaning.classify_users(raw_users(spark, tables_dir), keep=SOURCE_ORDER))
@@ -360,14 +381,17 @@ def incremental_upsert_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_emails_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct emails per country in one cheap pass."""
     return sketches.approx_distinct_emails_by_country(_users_rows(spark, tables_dir))
 
 
 def approx_spend_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of spend per plan."""
     return sketches.approx_spend_quantiles(_users_rows(spark, tables_dir))
 
 
 def approx_top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty most frequent cities of the loaded table."""
     return sketches.approx_top_cities(_users_rows(spark, tables_dir), 20)
 
 
