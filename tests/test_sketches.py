@@ -46,5 +46,20 @@ def test_quantile_ranks_within_bounds(spark, sf01):
 def test_top_cities(spark, sf01):
     users = users_rows(raw_users(spark, sf01))
     top = sketches.approx_top_cities(users, 20).collect()
-    exact = users.where("city <> ''").groupBy("city").count().orderBy(F.desc("count"), "city").limit(20).collect()
-    assert [(r.city, r.est_users) for r in top] == [(r.city, float(r["count"])) for r in exact]
+    exact = {r.city: r["count"] for r in users.where("city <> ''").groupBy("city").count().collect()}
+    total = sum(exact.values())
+    assert len(top) == 20
+    for r in top:
+        assert exact[r.city] - 0.001 * total <= r.est_users <= exact[r.city]
+    twentieth = sorted(exact.values(), reverse=True)[19]
+    listed = {r.city for r in top}
+    assert all(c in listed for c, k in exact.items() if k > twentieth + 0.002 * total)
+
+
+def test_frequent_values_bound_with_tiny_capacity(spark):
+    # Made-up skewed values: a few frequent ones among many rare ones.
+    rows = [("hot",)] * 3000 + [("warm",)] * 1200 + [(f"rare{i}",) for i in range(4000)]
+    df = spark.createDataFrame(rows, "v string").repartition(4)
+    got = {r.value: r["count"] for r in sketches.frequent_values(df, "v", 5, error=0.01).collect()}
+    n = len(rows)
+    assert 3000 - 0.01 * n <= got["hot"] <= 3000 and 1200 - 0.01 * n <= got["warm"] <= 1200
