@@ -126,3 +126,29 @@ def test_append_users_stream_equals_batch(spark, sf001, scratch_dir):
     assert got == want
     refused_rows = jobs.read_batches(spark, refused).count()
     assert refused_rows == api_users.invalid_user_requests(requests).count()
+
+
+def test_signup_windows_count_late_files(spark, scratch_dir):
+    import datetime as dt
+
+    from subscriber_analytics.schemas import RAW_USERS
+
+    # Made-up deliveries: business dates in arrival order, rows per file.
+    files = [("2025-03-01", 3), ("2025-03-10", 2), ("2025-03-02", 4), ("2025-03-03", 1), ("2025-03-20", 2),
+             ("2025-03-12", 5), ("2025-03-13", 1)]
+    base = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
+    staged = []
+    for i, (day, n) in enumerate(files):
+        rows = [(f"landing/users/{day}/users_{i}.csv", j + 2, base + dt.timedelta(hours=i)) + ("x",) * 10 for j in range(n)]
+        out = os.path.join(scratch_dir, "staging", str(i))
+        spark.createDataFrame(rows, RAW_USERS).coalesce(1).write.parquet(out)
+        staged.append(glob.glob(os.path.join(out, "*.parquet"))[0])
+    landing, outcomes = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "outcomes")
+    for first, stop in ((0, 3), (3, len(files))):
+        _release(staged, landing, first, stop)
+        jobs.start_signup_windows(sources.landed_user_files(spark, landing), outcomes, os.path.join(scratch_dir, "ckpt"), 7)
+    got = {(str(r.business_date), r.rows, r.late_rows) for r in jobs.signup_windows(spark, outcomes).collect()}
+    # 03-02 is 8 days behind 03-10: late. 03-03 is 7 days behind: on time.
+    # 03-12 is 8 days behind 03-20: late; 03-13 is 7 days behind: on time.
+    assert got == {("2025-03-01", 3, 0), ("2025-03-10", 2, 0), ("2025-03-02", 0, 4), ("2025-03-03", 1, 0),
+                   ("2025-03-20", 2, 0), ("2025-03-12", 0, 5), ("2025-03-13", 1, 0)}
