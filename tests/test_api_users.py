@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+
+import pytest
 
 from subscriber_analytics.operators import api_users
 
@@ -72,3 +75,44 @@ def test_duplicate_app_users(spark):
     )
     rows = api_users.duplicate_app_users(users).collect()
     assert [(r.email_key, r.n_rows, r.first_id, r.last_id, r.variants) for r in rows] == [("a@x.test", 3, 1, 3, 2)]
+
+
+def _python_reason(body):
+    """The refusal rules stated with Python's json module."""
+    import json as _json
+
+    if body is None or body == "":
+        return "invalid_json", None, None
+    try:
+        value = _json.loads(body, object_pairs_hook=lambda kv: ("object", dict(kv)))
+    except ValueError:
+        return "invalid_json", None, None
+    if not (isinstance(value, tuple) and value[0] == "object"):
+        return "not_object", None, None
+    fields = value[1]
+    if "name" not in fields:
+        return "missing_name", None, None
+    if "email" not in fields:
+        return "missing_email", None, None
+    name, email = fields["name"], fields["email"]
+    if not all(v is None or isinstance(v, str) for v in (name, email)):
+        return "bad_type", None, None
+    if name is not None and len(name) > 100:
+        return "name_too_long", None, None
+    if email is not None and len(email) > 100:
+        return "email_too_long", None, None
+    return None, name, email
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_reasons_match_python_json(spark, data_root, folder):
+    from subscriber_analytics.sources.tables import read_table
+
+    requests = read_table(spark, os.path.join(data_root, folder), "user_requests")
+    got = {r.request_id: (r.reason, r.name, r.email) for r in api_users.parse_requests(requests).collect()}
+    for r in requests.collect():
+        want = _python_reason(r.body)
+        if want[0] is None:
+            assert got[r.request_id] == want, r.body
+        else:
+            assert got[r.request_id][0] == want[0], r.body
