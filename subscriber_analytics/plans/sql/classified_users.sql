@@ -14,7 +14,7 @@ FROM (
          name AS raw_name, email AS raw_email, age AS raw_age, country AS raw_country, city AS raw_city,
          signup_date AS raw_signup_date, last_login AS raw_last_login, is_active AS raw_is_active,
          subscription_type AS raw_subscription_type, monthly_spend AS raw_monthly_spend,
-         replace(upper(regexp_replace(name, '@TRIM@', '', 'g')), 'ẞ', 'SS') AS name,
+         upper(replace(regexp_replace(name, '@TRIM@', '', 'g'), 'ß', 'SS')) AS name,
          lower(regexp_replace(email, '@TRIM@', '', 'g')) AS email,
          CASE WHEN regexp_full_match(regexp_replace(age, '@TRIM@', '', 'g'), '[+-]?[0-9]+')
               THEN TRY_CAST(regexp_replace(age, '@TRIM@', '', 'g') AS INTEGER) END AS age,
@@ -25,7 +25,7 @@ FROM (
          CASE WHEN regexp_full_match(last_login, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AND NOT starts_with(last_login, '0000')
               THEN CAST(try_strptime(last_login, '%Y-%m-%d') AS DATE) END AS last_login,
          coalesce(lower(regexp_replace(is_active, '@TRIM@', '', 'g')) IN ('true', '1', 'yes'), false) AS is_active,
-         replace(upper(substr(subscription_type, 1, 1)), 'ẞ', 'SS') || lower(substr(subscription_type, 2)) AS subscription_type,
+         upper(replace(substr(subscription_type, 1, 1), 'ß', 'SS')) || lower(substr(subscription_type, 2)) AS subscription_type,
          CASE WHEN regexp_full_match(regexp_replace(monthly_spend, '@TRIM@', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
               THEN TRY_CAST(printf('%.2f', TRY_CAST(regexp_replace(monthly_spend, '@TRIM@', '', 'g') AS DOUBLE)) AS DECIMAL(18, 2))
          END AS monthly_spend

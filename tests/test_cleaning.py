@@ -56,8 +56,7 @@ def test_parsers_match_python(spark):
         assert r.d == py_date(r.s), r.s
         assert r.f == py_flag(r.s), r.s
         assert r.t == r.s.strip(), r.s
-        if r.s[:1] not in ("ß", "ǆ"):
-            assert r.c == py_capitalize(r.s), r.s
+        assert r.c == py_capitalize(r.s), r.s
 
 
 def test_money_rounds_binary_value_half_even(spark):
@@ -114,7 +113,7 @@ def test_rejected_raw_line_keeps_text(spark):
     assert rejected[-1].raw_line == "Hal,h@example.com,40,,,,,,,"
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+@pytest.mark.parametrize("folder", ["odd", "sf0.001", "sf0.1"])
 def test_classification_matches_python_rules(spark, data_root, folder):
     raw = raw_users(spark, os.path.join(data_root, folder))
     spark_rows = cleaning.classify_users(raw, keep=("src_file", "line_no")).collect()
@@ -125,10 +124,7 @@ def test_classification_matches_python_rules(spark, data_root, folder):
         assert r.reason == reason, (r.src_file, r.line_no, raw_rows[(r.src_file, r.line_no)])
         if typed is not None:
             for k, v in typed.items():
-                got = getattr(r, k)
-                if k in ("name", "subscription_type") and any(ch in raw_rows[(r.src_file, r.line_no)][k] for ch in "ßǆǅǈǉǋǌ"):
-                    continue
-                assert got == v, (k, got, v)
+                assert getattr(r, k) == v, (k, getattr(r, k), v)
 
 
 def test_accepted_plus_rejected_is_extracted(spark, sf001):
