@@ -213,7 +213,7 @@ def start_subscription_summary(
         for pdf in batches:
             if state.exists or pdf.empty:
                 continue
-            top = pdf.sort_values(order, kind="mergesort").head(1)
+            top = pdf if len(pdf) == 1 else pdf.sort_values(order, kind="mergesort").head(1)
             best = top if best is None else pd.concat([best, top]).sort_values(order, kind="mergesort").head(1)
         if best is not None and not state.exists:
             state.update((True,))
