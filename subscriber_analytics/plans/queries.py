@@ -43,9 +43,10 @@ def clean_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw user rows that fail to convert, with the first reason and raw text."""
-    classified = cleaning.classify_users(raw_users(spark, tables_dir), keep=("src_file", "line_no"))
-    return cleaning.rejected_users(classified).select("src_file", "line_no", "reason", "raw_line")
+    """Quarantine the raw user rows that fail to convert; return them with reason and raw text."""
+    db = namespace(spark, WAREHOUSE_NAMESPACE)
+    quarantined = warehouse.quarantine_rejects(raw_users(spark, tables_dir), db)
+    return quarantined.select("src_file", "line_no", "reason", "raw_line")
 
 
 def assign_user_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,9 +277,16 @@ def invalid_user_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows the posted requests append to the web API's users table."""
-    app = read_table(spark, tables_dir, "app_users")
-    return api_users.appended_users(read_table(spark, tables_dir, "user_requests"), api_users.next_user_id(app))
+    """Append the users posted to the web API to a copy of its users table; return the new rows.
+
+    Each run works on its own copy of the users table, so running it again
+    appends to a fresh copy rather than twice to the same one.
+    """
+    import uuid
+
+    db = namespace(spark, f"api_{uuid.uuid4().hex[:12]}")
+    read_table(spark, tables_dir, "app_users").write.format("parquet").saveAsTable(f"{db}.app_users")
+    return warehouse.append_posted_users(read_table(spark, tables_dir, "user_requests"), db)
 
 
 # ---- deliveries -----------------------------------------------------------------

@@ -225,3 +225,36 @@ def ingest_csv_exports(
     rows = csv_export_users(lines) if accepted > 0 else spark.createDataFrame([], USERS_TABLE)
     loaded = refresh_table(rows, target, on_empty="keep", rows=accepted)
     return LoadAudit(extracted, accepted, extracted - accepted, loaded)
+
+
+def quarantine_rejects(raw: DataFrame, database: str, table: str = QUARANTINE_TABLE_NAME) -> DataFrame:
+    """Write the rejected raw rows, with reason and raw text, to a quarantine table; return it."""
+    spark = raw.sparkSession
+    ensure_namespace(spark, database)
+    classified = classify_users(raw, keep=SOURCE_ORDER)
+    rejects = rejected_users(classified).select("src_file", "line_no", "landed_at", "reason", "raw_line")
+    name = f"{database}.{table}"
+    rejects.write.format("parquet").mode("overwrite").saveAsTable(name)
+    return spark.table(name)
+
+
+def append_posted_users(
+    requests: DataFrame, database: str, table: str = "app_users", quarantine: str = "user_requests_refused"
+) -> DataFrame:
+    """Append the users of accepted requests to `database.table`; refused requests go to quarantine.
+
+    Ids continue from the table's largest id in arrival order. The appended
+    rows are returned; they are computed once and read back from the
+    table's new files, so the returned ids are exactly the stored ones.
+    """
+    from subscriber_analytics.operators import api_users
+    from subscriber_analytics.session import reliable_checkpoint
+
+    spark = requests.sparkSession
+    target = f"{database}.{table}"
+    parsed = api_users.parse_requests(requests)
+    refused = parsed.where(F.col("reason").isNotNull()).select("request_id", "received_at", "body", "reason")
+    append_table(refused, f"{database}.{quarantine}")
+    appended = reliable_checkpoint(api_users.appended_users(requests, api_users.next_user_id(spark.table(target))))
+    append_table(appended.drop("request_id"), target)
+    return appended

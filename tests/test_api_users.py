@@ -116,3 +116,20 @@ def test_reasons_match_python_json(spark, data_root, folder):
             assert got[r.request_id] == want, r.body
         else:
             assert got[r.request_id][0] == want[0], r.body
+
+
+def test_append_job_writes_users_and_quarantine(spark):
+    from subscriber_analytics.plans import warehouse
+
+    db = f"api_job_{os.getpid()}"
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {db}")
+    spark.createDataFrame(
+        [(41, "Old", "old@x.test", None, None)], "id bigint, name string, email string, age int, created_at timestamp_ntz"
+    ).write.saveAsTable(f"{db}.app_users")
+    appended = warehouse.append_posted_users(_requests(spark), db).collect()
+    accepted = [rid for rid, _, reason in BODIES if reason is None]
+    assert sorted(r.id for r in appended) == list(range(42, 42 + len(accepted)))
+    table = spark.table(f"{db}.app_users")
+    assert table.count() == 1 + len(accepted)
+    refused = spark.table(f"{db}.user_requests_refused").count()
+    assert refused == len(BODIES) - len(accepted)
