@@ -19,6 +19,7 @@ from subscriber_analytics.sinks.catalog import append_table, ensure_namespace, e
 
 USERS_TABLE_NAME = "users_csv"
 QUARANTINE_TABLE_NAME = "users_csv_rejects"
+AUDIT_TABLE_NAME = "users_load_audit"
 
 
 def users_rows(raw: DataFrame) -> DataFrame:
@@ -56,6 +57,13 @@ class LoadAudit:
             "extracted bigint, accepted bigint, rejected bigint, loaded bigint",
         )
 
+    def record(self, spark: SparkSession, database: str, source: str) -> None:
+        """Append these counts, with the load's source and time, to the audit table."""
+        row = self.to_frame(spark).select(
+            F.lit(source).alias("source"), F.current_timestamp().alias("loaded_at"), "*"
+        )
+        append_table(row, f"{database}.{AUDIT_TABLE_NAME}")
+
 
 def ingest_users(
     raw: DataFrame,
@@ -93,7 +101,9 @@ def ingest_users(
 
     loaded_rows = users_table(raw) if accepted > 0 else spark.createDataFrame([], USERS_TABLE)
     loaded = refresh_table(loaded_rows, target, on_empty=on_empty, rows=accepted)
-    return LoadAudit(extracted, accepted, extracted - accepted, loaded)
+    audit = LoadAudit(extracted, accepted, extracted - accepted, loaded)
+    audit.record(spark, database, "raw_users")
+    return audit
 
 
 def load_audit_counts(raw: DataFrame) -> DataFrame:
@@ -224,7 +234,9 @@ def ingest_csv_exports(
     extracted, accepted = int(metrics["extracted"]), int(metrics["accepted"])
     rows = csv_export_users(lines) if accepted > 0 else spark.createDataFrame([], USERS_TABLE)
     loaded = refresh_table(rows, target, on_empty="keep", rows=accepted)
-    return LoadAudit(extracted, accepted, extracted - accepted, loaded)
+    audit = LoadAudit(extracted, accepted, extracted - accepted, loaded)
+    audit.record(spark, database, "csv_exports")
+    return audit
 
 
 def quarantine_rejects(raw: DataFrame, database: str, table: str = QUARANTINE_TABLE_NAME) -> DataFrame:

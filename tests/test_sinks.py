@@ -33,6 +33,10 @@ def test_ingest_then_empty_load_keeps_rows(spark, sf001):
     assert sorted(r.id for r in table.collect()) == list(range(1, audit.accepted + 1))
     rejects = spark.table(f"{db}.users_csv_rejects")
     assert rejects.count() == audit.rejected
+    logged = spark.table(f"{db}.users_load_audit").collect()
+    assert [(r.extracted, r.accepted, r.rejected, r.loaded) for r in logged] == [
+        (audit.extracted, audit.accepted, audit.rejected, audit.loaded)
+    ]
 
     nothing = raw.where(F.lit(False))
     kept = warehouse.ingest_users(nothing, db, on_empty="keep")
