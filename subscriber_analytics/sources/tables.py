@@ -22,10 +22,13 @@ def spread(df: DataFrame) -> DataFrame:
     table already has many splits and is left as it is, so this costs a
     shuffle only where the input is small.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local context (remote clients) read as they are.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
