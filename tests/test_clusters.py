@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
+
 from subscriber_analytics.operators.cleaning import accepted_users, classify_users
 from subscriber_analytics.operators.clusters import duplicate_account_clusters
 from subscriber_analytics.operators.ordering import SOURCE_ORDER
@@ -43,8 +47,9 @@ def _python_clusters(rows):
     return {n: (root, sizes[root]) for n, root in roots.items()}
 
 
-def test_clusters_match_union_find(spark, sf001):
-    rows = accepted_users(classify_users(raw_users(spark, sf001), keep=SOURCE_ORDER))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_clusters_match_union_find(spark, data_root, folder):
+    rows = accepted_users(classify_users(raw_users(spark, os.path.join(data_root, folder)), keep=SOURCE_ORDER))
     got = {(r.src_file, r.line_no): ((r.cluster_file, r.cluster_line), r.cluster_size)
            for r in duplicate_account_clusters(rows).collect()}
     assert got == _python_clusters(rows.collect())
