@@ -143,3 +143,26 @@ def spend_percentiles_by_plan(users: DataFrame) -> DataFrame:
         "p90",
         F.col("max_monthly_spend").alias("max_spend"),
     )
+
+
+def reject_rate_trend(classified: DataFrame) -> DataFrame:
+    """Per business day of the landed files: rows, and rejected rows and rate per reason.
+
+    One row per business date and reason that occurs that day; a day with no
+    rejects still gets one row with a null reason, so drifting sources show
+    up as rising rates against a steady row count.
+    """
+    dated = classified.withColumn("business_date", business_date("src_file"))
+    per_reason = dated.groupBy("business_date", "reason").agg(F.count(F.lit(1)).alias("n"))
+    per_day = per_reason.groupBy("business_date").agg(
+        F.sum("n").alias("rows"), F.count_if(F.col("reason").isNotNull()).alias("_reasons")
+    )
+    joined = per_reason.join(per_day, "business_date")
+    keep = F.col("reason").isNotNull() | (F.col("_reasons") == 0)
+    return joined.where(keep).select(
+        "business_date",
+        F.col("rows").cast("long").alias("rows"),
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("n")).otherwise(F.lit(0)).cast("long").alias("rejected"),
+        (F.when(F.col("reason").isNotNull(), F.col("n")).otherwise(F.lit(0)) / F.col("rows")).cast("double").alias("reject_rate"),
+    )

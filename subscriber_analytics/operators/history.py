@@ -66,3 +66,18 @@ def merge_latest(current: DataFrame, incoming: DataFrame, key: str = "email") ->
     rows twice gives the same table.
     """
     return keep_last(current.unionByName(incoming.select(*current.columns)), [key], SOURCE_ORDER)
+
+
+def plan_migrations(versions: DataFrame, key: str = "email", value: str = "subscription_type") -> DataFrame:
+    """How many keys moved from each plan to each other plan between consecutive versions.
+
+    Each version is paired with the next version of the same key by an
+    equi-join on (key, version), which stays even when one key holds many
+    versions. Null plans are their own label.
+    """
+    current = versions.select(key, "version", F.col(value).alias("from_plan"))
+    following = versions.select(key, (F.col("version") - 1).alias("version"), F.col(value).alias("to_plan"))
+    moves = current.join(following, [key, "version"])
+    return moves.groupBy("from_plan", "to_plan").agg(
+        F.count(F.lit(1)).alias("moves"), F.count_distinct(key).alias("users")
+    )

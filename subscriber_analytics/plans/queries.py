@@ -440,3 +440,16 @@ def churn_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     examples = models.activity_examples(_accepted_with_order(spark, tables_dir))
     model = models.train_activity_model(examples, models.DEFAULT_TRAIN_BEFORE, run_folder(spark, "activity-model"))
     return models.score_activity(model, examples).select("src_file", "line_no", "score")
+
+
+def plan_migration_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves between plans across successive deliveries: from_plan, to_plan, moves, users."""
+    from pyspark.sql import functions as F
+
+    rows = _accepted_with_order(spark, tables_dir).where(F.col("email") != F.lit(""))
+    return history.plan_migrations(history.plan_change_history(rows, "email", "subscription_type"))
+
+
+def reject_rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected rows and reject rate per reason and business day of the deliveries."""
+    return deliveries.reject_rate_trend(_classified(spark, tables_dir))

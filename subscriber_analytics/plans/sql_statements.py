@@ -65,6 +65,8 @@ _QUERIES = {
     "spend_percentiles_by_plan": "spend_percentiles_by_plan",
     "plan_change_history": "plan_change_history",
     "incremental_upsert_users": "incremental_upsert_users",
+    "plan_migration_matrix": "plan_migration_matrix",
+    "reject_rate_trend": "reject_rate_trend",
     "streaming_ingest_users": "clean_users",
     "streaming_subscription_summary": "subscription_summary",
     "streaming_dashboard_counts": "streaming_dashboard_counts",
