@@ -453,3 +453,8 @@ def plan_migration_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reject_rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected rows and reject rate per reason and business day of the deliveries."""
     return deliveries.reject_rate_trend(_classified(spark, tables_dir))
+
+
+def inactive_paying_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paying users idle for more than 90 days at 2026-01-01, per plan, with the spend at risk."""
+    return reports.inactive_paying_users(_users_rows(spark, tables_dir), reports.DEFAULT_AS_OF, 90)
