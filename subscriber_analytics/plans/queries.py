@@ -29,6 +29,18 @@ from subscriber_analytics.plans.runs import ANALYTICS_NAMESPACE, WAREHOUSE_NAMES
 from subscriber_analytics.sources import csv_text
 from subscriber_analytics.sources.tables import raw_users, read_table
 
+def run_namespace(spark: SparkSession, prefix: str) -> str:
+    """A new namespace for one run of a loading job.
+
+    Each call loads into its own namespace, so runs side by side never
+    share a staging table; a scheduled job passes its fixed namespace to
+    the functions in `plans.warehouse` instead.
+    """
+    import uuid
+
+    return namespace(spark, f"{prefix}_{uuid.uuid4().hex[:12]}")
+
+
 # Filter choices used when a dashboard job is run without parameters.
 DEFAULT_DASHBOARD_PLAN = "Premium"
 DEFAULT_SEGMENT_COUNTRY = "Estmark"
@@ -44,7 +56,7 @@ def clean_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine the raw user rows that fail to convert; return them with reason and raw text."""
-    db = namespace(spark, WAREHOUSE_NAMESPACE)
+    db = run_namespace(spark, WAREHOUSE_NAMESPACE)
     quarantined = warehouse.quarantine_rejects(raw_users(spark, tables_dir), db)
     return quarantined.select("src_file", "line_no", "reason", "raw_line")
 
@@ -61,7 +73,7 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reload users_csv from the raw rows and return the loaded table."""
-    db = namespace(spark, WAREHOUSE_NAMESPACE)
+    db = run_namespace(spark, WAREHOUSE_NAMESPACE)
     warehouse.ingest_users(raw_users(spark, tables_dir), db)
     return spark.table(f"{db}.{warehouse.USERS_TABLE_NAME}")
 
@@ -234,7 +246,7 @@ def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     The check report is returned rather than raised, so failed checks can
     be read; the load and views stay in place either way.
     """
-    db = namespace(spark, WAREHOUSE_NAMESPACE)
+    db = run_namespace(spark, WAREHOUSE_NAMESPACE)
     return warehouse.build_warehouse(
         raw_users(spark, tables_dir), read_table(spark, tables_dir, "quality_checks"), db, fail_on_error=False
     )
@@ -282,9 +294,7 @@ def append_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each run works on its own copy of the users table, so running it again
     appends to a fresh copy rather than twice to the same one.
     """
-    import uuid
-
-    db = namespace(spark, f"api_{uuid.uuid4().hex[:12]}")
+    db = run_namespace(spark, "api")
     read_table(spark, tables_dir, "app_users").write.format("parquet").saveAsTable(f"{db}.app_users")
     return warehouse.append_posted_users(read_table(spark, tables_dir, "user_requests"), db)
 
@@ -352,7 +362,7 @@ def csv_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reload users_csv from the export files and return the loaded table."""
-    db = namespace(spark, WAREHOUSE_NAMESPACE)
+    db = run_namespace(spark, WAREHOUSE_NAMESPACE)
     warehouse.ingest_csv_exports(_csv_lines(spark, tables_dir), db)
     return spark.table(f"{db}.{warehouse.USERS_TABLE_NAME}")
 
