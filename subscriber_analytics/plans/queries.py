@@ -468,3 +468,8 @@ def reject_rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inactive_paying_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paying users idle for more than 90 days at 2026-01-01, per plan, with the spend at risk."""
     return reports.inactive_paying_users(_users_rows(spark, tables_dir), reports.DEFAULT_AS_OF, 90)
+
+
+def signup_cohort_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users and monthly spend per sign-up month and plan of the loaded table."""
+    return reports.signup_cohort_revenue(_users_rows(spark, tables_dir))

@@ -68,6 +68,7 @@ _QUERIES = {
     "plan_migration_matrix": "plan_migration_matrix",
     "reject_rate_trend": "reject_rate_trend",
     "inactive_paying_users": "inactive_paying_users",
+    "signup_cohort_revenue": "signup_cohort_revenue",
     "streaming_ingest_users": "clean_users",
     "streaming_subscription_summary": "subscription_summary",
     "streaming_dashboard_counts": "streaming_dashboard_counts",
