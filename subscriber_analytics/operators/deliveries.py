@@ -166,3 +166,30 @@ def reject_rate_trend(classified: DataFrame) -> DataFrame:
         F.when(F.col("reason").isNotNull(), F.col("n")).otherwise(F.lit(0)).cast("long").alias("rejected"),
         (F.when(F.col("reason").isNotNull(), F.col("n")).otherwise(F.lit(0)) / F.col("rows")).cast("double").alias("reject_rate"),
     )
+
+
+def spend_outliers_by_file(accepted: DataFrame, factor: int = 100) -> DataFrame:
+    """Per landed file: accepted rows, and rows whose spend looks like a unit or decimal error.
+
+    A spend is an outlier when it is negative, or more than `factor` times
+    the exact median spend of its plan over all accepted rows (plans with a
+    zero median only flag negatives). Medians come from the running-total
+    percentiles, so a dominant plan is ranked across tasks.
+    """
+    medians = nearest_rank_percentiles(accepted, "subscription_type", "monthly_spend", (("median", 50),)).select(
+        F.col("subscription_type").alias("_plan"), F.col("median").alias("_median")
+    )
+    flagged = accepted.join(medians, F.col("subscription_type").eqNullSafe(F.col("_plan")), "left").select(
+        "src_file",
+        "monthly_spend",
+        (
+            (F.col("monthly_spend") < F.lit(0))
+            | ((F.col("_median") > F.lit(0)) & (F.col("monthly_spend") > F.col("_median") * F.lit(factor)))
+        ).alias("_outlier"),
+    )
+    return flagged.groupBy("src_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("_outlier").alias("outliers"),
+        F.sum(F.when(F.col("_outlier"), F.col("monthly_spend"))).alias("outlier_spend"),
+        F.max("monthly_spend").alias("max_spend"),
+    )

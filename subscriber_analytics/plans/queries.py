@@ -473,3 +473,8 @@ def inactive_paying_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def signup_cohort_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users and monthly spend per sign-up month and plan of the loaded table."""
     return reports.signup_cohort_revenue(_users_rows(spark, tables_dir))
+
+
+def spend_outliers_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file, accepted rows whose spend is negative or over 100 times their plan's median."""
+    return deliveries.spend_outliers_by_file(_accepted_with_order(spark, tables_dir), 100)
