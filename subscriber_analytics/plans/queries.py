@@ -478,3 +478,8 @@ def signup_cohort_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def spend_outliers_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file, accepted rows whose spend is negative or over 100 times their plan's median."""
     return deliveries.spend_outliers_by_file(_accepted_with_order(spark, tables_dir), 100)
+
+
+def active_flag_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file and plan, rows flagged inactive despite a recent login or active after a year idle."""
+    return deliveries.active_flag_consistency(_accepted_with_order(spark, tables_dir), 30, 365)

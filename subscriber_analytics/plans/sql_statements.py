@@ -70,6 +70,7 @@ _QUERIES = {
     "inactive_paying_users": "inactive_paying_users",
     "signup_cohort_revenue": "signup_cohort_revenue",
     "spend_outliers_by_file": "spend_outliers_by_file",
+    "active_flag_consistency": "active_flag_consistency",
     "streaming_ingest_users": "clean_users",
     "streaming_subscription_summary": "subscription_summary",
     "streaming_dashboard_counts": "streaming_dashboard_counts",
