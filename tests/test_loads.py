@@ -74,3 +74,12 @@ def test_store_report_table_replaces_schema(spark, sf001, scratch_dir):
     assert stored.count() == spark.read.parquet(os.path.join(scratch_dir, "geo_segmentation")).count()
     with pytest.raises(ValueError):
         publishing.store_report_table(spark, "no_such_report", scratch_dir, ns)
+
+
+def test_command_line_runs_a_job(spark, sf001, scratch_dir):
+    from subscriber_analytics.__main__ import available_jobs, main
+
+    assert {"subscription_summary", "ingest_users", "dashboard_metrics"} <= set(available_jobs())
+    out = os.path.join(scratch_dir, "summary")
+    assert main(["subscription_summary", sf001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
