@@ -1,7 +1,7 @@
 """Run one named job from the command line.
 
-    spark-submit -m subscriber_analytics JOB TABLES_DIR [--out PATH] [--show N]
-    python -m subscriber_analytics subscription_summary /data/subscribers --show 20
+    python -m subscriber_analytics JOB TABLES_DIR [--out PATH] [--show N] [--master URL]
+    spark-submit --py-files subscriber_analytics.zip subscriber_analytics/__main__.py JOB TABLES_DIR --out PATH
 
 The job is any function of `subscriber_analytics.plans.queries` taking
 (spark, tables_dir). Its result is written to `--out` as Parquet when given,
