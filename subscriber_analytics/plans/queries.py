@@ -483,3 +483,11 @@ def spend_outliers_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def active_flag_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file and plan, rows flagged inactive despite a recent login or active after a year idle."""
     return deliveries.active_flag_consistency(_accepted_with_order(spark, tables_dir), 30, 365)
+
+
+def reactivation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plan, emails seen inactive and the share that later arrive active."""
+    from pyspark.sql import functions as F
+
+    rows = _accepted_with_order(spark, tables_dir).where(F.col("email") != F.lit(""))
+    return history.reactivation_rate(rows, "email", "subscription_type")

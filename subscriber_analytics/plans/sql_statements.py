@@ -71,6 +71,7 @@ _QUERIES = {
     "signup_cohort_revenue": "signup_cohort_revenue",
     "spend_outliers_by_file": "spend_outliers_by_file",
     "active_flag_consistency": "active_flag_consistency",
+    "reactivation_rate": "reactivation_rate",
     "streaming_ingest_users": "clean_users",
     "streaming_subscription_summary": "subscription_summary",
     "streaming_dashboard_counts": "streaming_dashboard_counts",
