@@ -208,3 +208,24 @@ def active_flag_consistency(accepted: DataFrame, recent_days: int = 30, stale_da
         F.count_if(~F.col("is_active") & (idle <= F.lit(recent_days))).alias("inactive_recent"),
         F.count_if(F.col("is_active") & (idle > F.lit(stale_days))).alias("active_stale"),
     )
+
+
+def country_label_variants(raw: DataFrame) -> DataFrame:
+    """Countries typed in several spellings (case or surrounding space), one row per spelling.
+
+    The key is the trimmed, lower-cased country; keys with a single spelling
+    are left out. `rows` counts raw rows of that spelling and `variants` the
+    spellings of its key, so each spelling can be mapped to one label.
+    """
+    from subscriber_analytics.functions import strip_text
+
+    keyed = raw.where(F.col("country").isNotNull()).select(
+        F.col("country").alias("spelling"), F.lower(strip_text("country")).alias("country_key")
+    ).where(F.col("country_key") != F.lit(""))
+    per_spelling = keyed.groupBy("country_key", "spelling").agg(F.count(F.lit(1)).alias("rows"))
+    per_key = per_spelling.groupBy(F.col("country_key").alias("_key")).agg(F.count(F.lit(1)).alias("variants"))
+    return (
+        per_spelling.join(per_key, F.col("country_key") == F.col("_key"))
+        .where(F.col("variants") >= 2)
+        .select("country_key", "spelling", "rows", "variants")
+    )

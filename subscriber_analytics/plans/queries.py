@@ -491,3 +491,8 @@ def reactivation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     rows = _accepted_with_order(spark, tables_dir).where(F.col("email") != F.lit(""))
     return history.reactivation_rate(rows, "email", "subscription_type")
+
+
+def country_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countries arriving in several spellings, with rows per spelling."""
+    return deliveries.country_label_variants(raw_users(spark, tables_dir))

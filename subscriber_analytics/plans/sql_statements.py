@@ -72,6 +72,7 @@ _QUERIES = {
     "spend_outliers_by_file": "spend_outliers_by_file",
     "active_flag_consistency": "active_flag_consistency",
     "reactivation_rate": "reactivation_rate",
+    "country_label_variants": "country_label_variants",
     "streaming_ingest_users": "clean_users",
     "streaming_subscription_summary": "subscription_summary",
     "streaming_dashboard_counts": "streaming_dashboard_counts",
