@@ -1,6 +1,6 @@
-"""Source order, first-row-per-key selection and consecutive ids.
+"""Source order, first-row-per-key selection, consecutive ids and running totals.
 
-Both operators avoid moving a key's rows, or all rows, into one task:
+These operators avoid moving a key's rows, or all rows, into one task:
 
 * `keep_first` is an aggregate (`min_by`), so Spark combines each key map-side
   before the shuffle; a key holding a third of all rows costs one partial
@@ -9,6 +9,8 @@ Both operators avoid moving a key's rows, or all rows, into one task:
   tie-break, so even one huge group of identical keys is split across
   tasks. Each partition numbers its rows locally; a table of per-partition
   counts, one row per partition, gives the offsets.
+* `running_totals` does the same with weights, summing each sorted
+  partition with pandas before adding the partition offsets.
 """
 
 from __future__ import annotations
