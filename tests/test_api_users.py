@@ -68,6 +68,7 @@ def test_next_id_and_listing(spark):
 
 
 def test_duplicate_app_users(spark):
+    # Made-up users: case and space variants of one address, empty and missing emails.
     users = spark.createDataFrame(
         [(1, "a", " A@x.test"), (2, "b", "a@x.test"), (3, "c", "a@x.test"), (4, "d", ""), (5, "e", ""), (6, "f", None),
          (7, "g", None), (8, "h", "solo@x.test")],

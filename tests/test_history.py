@@ -30,6 +30,7 @@ def _python_versions(rows):
 
 
 def test_plan_versions_match_python(spark):
+    # Made-up deliveries with one email holding a large share of the rows.
     rnd = random.Random(3)
     base = dt.datetime(2025, 1, 1)
     rows = []

@@ -10,6 +10,7 @@ from subscriber_analytics.operators.ordering import assign_consecutive_ids, keep
 
 
 def _rows(n=3000, seed=5):
+    """Made-up delivered rows with a hot email and repeated copies."""
     rnd = random.Random(seed)
     base = dt.datetime(2025, 1, 1)
     rows = []
