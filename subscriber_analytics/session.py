@@ -66,7 +66,31 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     out differently. (An RDD checkpoint would compute the rows twice, once
     for the action and once for the checkpoint file.)
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/frames/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return Frames(df.sparkSession).keep(df)
+
+
+class Frames:
+    """Intermediate tables of one job, written as Parquet in the shared checkpoint folder.
+
+    `keep` materialises a DataFrame and returns it read back from its files;
+    `drop` deletes the files of a frame that nothing will read again, so a
+    loop holds one generation of its data rather than all of them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._kept: list[tuple[DataFrame, str]] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        path = f"{checkpoint_dir(self._spark).rstrip('/')}/frames/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        frame = self._spark.read.schema(df.schema).parquet(path)
+        self._kept.append((frame, path))
+        return frame
+
+    def drop(self, frame: DataFrame) -> None:
+        for kept, path in self._kept:
+            if kept is frame:
+                location = self._spark._jvm.org.apache.hadoop.fs.Path(path)
+                location.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(location, True)
+        self._kept = [(kept, path) for kept, path in self._kept if kept is not frame]
