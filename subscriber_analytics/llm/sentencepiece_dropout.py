@@ -13,6 +13,7 @@ encoded once per variant and task. Every segmentation decodes to the text it was
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Sequence
 from functools import lru_cache
@@ -20,7 +21,6 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
 import xxhash
 from pyspark.sql import Column
@@ -30,8 +30,9 @@ SPACE = "▁"
 _MIX = 0x9E3779B1
 _NEVER = float("inf")
 _SHORT = 48
-# Runs of letters and of other signs, each with the spaces before it; then just what lies between spaces.
-_WORDS = (r" *[\p{L}\p{M}]+| *\n| *[^\p{L}\p{M} \n]+| +", r" *[^ ]+| +")
+# Runs of letters and of other signs, each with the spaces before it (raised digits are no letters, though
+# the class of word signs holds them); then just what lies between spaces.
+_WORDS = (r" *[^\W\d_²³¹]+| *\n| *(?:[^\w \n]|[\d_²³¹])+| +", r" *[^ ]+| +")
 # While merging, a space is written as its sign, and the sign itself as a space, which no piece holds.
 _SWAP_SPACES = str.maketrans({" ": SPACE, SPACE: " "})
 
@@ -61,13 +62,13 @@ class PieceModel:
         # The finest of these cuts that leaves every piece whole; merges never cross it.
         pieces = [text.replace(SPACE, " ") for text in self.ids]
         for pattern in _WORDS:
-            self.words = regex.compile(pattern).findall
+            self.words = re.compile(pattern).findall
             if all(self.words(piece) == [piece] for piece in pieces):
                 break
 
     def encode_word(self, word: str, seed: int, dropout: float) -> list[int]:
         """Piece ids of a word, its spaces included, skipping merges by the keyed hash."""
-        parts = list(word.translate(_SWAP_SPACES))
+        parts = list(word.translate(_SWAP_SPACES) if SPACE in word else word.replace(" ", SPACE))
         drawn = xxhash.xxh64_intdigest(word.encode(), seed) | 1 if dropout else 0
         limit = int(dropout * (1 << 32))
         merge = self._merge_short if len(parts) <= _SHORT else self._merge_long
