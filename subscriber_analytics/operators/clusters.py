@@ -3,10 +3,9 @@ shared identity keys.
 
 Rows are linked through keys (a normalised email, or a name with a city and
 a sign-up date). Rather than pairing the rows of a key with each other,
-which is quadratic in the key's size, the graph is kept bipartite (row to
-key) and labels are propagated by two aggregates per round: each key takes
-the smallest label of its rows, each row the smallest label of its keys.
-Rounds stop when no label changes; each round is checkpointed.
+which is quadratic in the key's size, each row is linked to the smallest row
+of the key. A placeholder email that holds a large share of the rows is joined
+where its rows lie. Connected components of the links are the clusters.
 """
 
 from __future__ import annotations
@@ -14,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subscriber_analytics.operators.components import connected_components, join_per_key
 from subscriber_analytics.operators.ordering import assign_consecutive_ids
 from subscriber_analytics.session import reliable_checkpoint
 
 NODE = ("src_file", "line_no")
-MAX_ROUNDS = 100
 
 
 def identity_keys(rows: DataFrame) -> DataFrame:
@@ -32,28 +31,10 @@ def identity_keys(rows: DataFrame) -> DataFrame:
     return edges.where(F.col("key").isNotNull()).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label each `node` (a long) with the smallest node of its component.
-
-    `edges` link nodes to keys; two nodes sharing a key are connected.
-    """
-    edges = reliable_checkpoint(edges.select("node", "key").distinct())
-    labels = reliable_checkpoint(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(key_labels, "key").groupBy("node").agg(F.min("key_label").alias("offer"))
-        better = F.col("offer").isNotNull() & (F.col("offer") < F.col("label"))
-        updated = labels.join(offered, "node", "left").select(
-            "node",
-            F.when(better, F.col("offer")).otherwise(F.col("label")).alias("label"),
-            better.alias("_changed"),
-        )
-        updated = reliable_checkpoint(updated)
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+def _links(edges: DataFrame) -> DataFrame:
+    """Each node linked to the smallest node that shares one of its keys: never more links than edges."""
+    per_key = edges.groupBy("key").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n"))
+    return join_per_key(edges, per_key, "key", edges.count()).select(F.col("node").alias("left"), F.col("first").alias("right"))
 
 
 def duplicate_account_clusters(rows: DataFrame) -> DataFrame:
@@ -63,8 +44,12 @@ def duplicate_account_clusters(rows: DataFrame) -> DataFrame:
     plain longs whose minimum is the cluster's smallest row.
     """
     nodes = reliable_checkpoint(assign_consecutive_ids(rows.select(*NODE).distinct(), NODE, "node"))
-    edges = identity_keys(rows).join(nodes, list(NODE)).select("node", "key")
-    labels = connected_components(nodes.select("node"), edges)
+    edges = reliable_checkpoint(identity_keys(rows).join(nodes, list(NODE)).select("node", "key"))
+    labels = (
+        nodes.select("node")
+        .join(connected_components(_links(edges)), "node", "left")
+        .select("node", F.coalesce("component", "node").alias("label"))
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     smallest = nodes.select(
         F.col("node").alias("label"), F.col("src_file").alias("cluster_file"), F.col("line_no").alias("cluster_line")
