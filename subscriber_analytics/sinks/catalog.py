@@ -18,8 +18,16 @@ def ensure_namespace(spark: SparkSession, name: str, location: str | None = None
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(name)}{clause}")
 
 
+def recover_table(spark: SparkSession, name: str) -> None:
+    """Finish a swap that stopped halfway: bring the previous rows back if the table itself is missing."""
+    previous = f"{name}__previous"
+    if not spark.catalog.tableExists(name) and spark.catalog.tableExists(previous):
+        spark.sql(f"ALTER TABLE {_quote(previous)} RENAME TO {_quote(name)}")
+
+
 def ensure_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
-    """Create an empty Parquet table with this schema if it is absent."""
+    """Create an empty Parquet table with this schema if it is absent, after recovering a stopped swap."""
+    recover_table(spark, name)
     if spark.catalog.tableExists(name):
         return
     spark.createDataFrame([], schema).write.format("parquet").saveAsTable(name)
@@ -30,7 +38,8 @@ def refresh_table(df: DataFrame, name: str, on_empty: str = "keep", rows: int |
 
     The new rows are written to a staging table first; only a complete
     staging table is swapped in by renames, so a failed write leaves the
-    live table untouched. With `on_empty='keep'` an empty input keeps the
+    live table untouched, and a stop between the renames is mended by the
+    next run. With `on_empty='keep'` an empty input keeps the
     old rows; with `'clear'` it empties the table. Columns are aligned to
     the existing table by name. Returns the number of rows now loaded.
     `rows`, when the caller already knows it, spares counting the input.
@@ -38,6 +47,7 @@ def refresh_table(df: DataFrame, name: str, on_empty: str = "keep", rows: int |
     if on_empty not in ("keep", "clear"):
         raise ValueError("on_empty must be 'keep' or 'clear'")
     spark = df.sparkSession
+    recover_table(spark, name)
     if spark.catalog.tableExists(name):
         existing = [f.name for f in spark.table(name).schema.fields]
         df = df.select(*existing)
