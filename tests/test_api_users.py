@@ -134,3 +134,20 @@ def test_append_job_writes_users_and_quarantine(spark):
     assert table.count() == 1 + len(accepted)
     refused = spark.table(f"{db}.user_requests_refused").count()
     assert refused == len(BODIES) - len(accepted)
+
+
+def test_text_after_a_json_value_is_invalid(spark):
+    # Made-up request bodies.
+    bodies = {
+        '{"name":"a","email":"b"}': None,
+        ' {"name":"a","email":"b"}\n': None,
+        '{"name":"a","email":"b"}}': "invalid_json",
+        '{"name":"a","email":"b"} x': "invalid_json",
+        '{"name":"a","email":"b"},1': "invalid_json",
+        "[1] x": "invalid_json",
+        "[1]": "not_object",
+        "42": "not_object",
+        "": "invalid_json",
+    }
+    requests = spark.createDataFrame([(body,) for body in bodies], "body string")
+    assert {r.body: r.reason for r in api_users.parse_requests(requests).collect()} == bodies
