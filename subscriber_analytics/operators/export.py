@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from subscriber_analytics.sinks.files import export_csv
+from subscriber_analytics.sinks.files import export_lines
 
 
 def _as_text(field: T.StructField) -> Column:
@@ -28,18 +28,26 @@ def export_text_columns(df: DataFrame) -> DataFrame:
     return df.select(*[_as_text(f).alias(f.name) for f in df.schema.fields])
 
 
+def _header(df: DataFrame) -> str:
+    return ",".join(df.columns)
+
+
+def _row_lines(df: DataFrame) -> DataFrame:
+    """One line of CSV text per row."""
+    text = export_text_columns(df)
+    return text.select(F.concat_ws(",", *[F.coalesce(_quoted(F.col(c)), F.lit("")) for c in df.columns]).alias("line"))
+
+
 def csv_lines(df: DataFrame) -> DataFrame:
     """The export as lines: the header once, then one line per row (any order)."""
-    fields = df.schema.fields
-    header = ",".join(f.name for f in fields)
-    text = export_text_columns(df)
-    body = text.select(
-        F.concat_ws(",", *[F.coalesce(_quoted(F.col(f.name)), F.lit("")) for f in fields]).alias("line")
-    )
-    return df.sparkSession.createDataFrame([(header,)], "line string").unionByName(body)
+    return df.sparkSession.createDataFrame([(_header(df),)], "line string").unionByName(_row_lines(df))
 
 
 def export_table_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write every row as CSV files with a header and CRLF line ends; return the lines."""
-    export_csv(export_text_columns(df), path)
+    """Write every row as CSV files with a header and CRLF line ends; return the lines.
+
+    The files hold the returned lines as they are, so line breaks inside a
+    field stay what they were.
+    """
+    export_lines(_row_lines(df), _header(df), path)
     return csv_lines(df)

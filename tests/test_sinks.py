@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from subscriber_analytics.operators.export import csv_lines, export_table_csv
 from subscriber_analytics.plans import publishing, warehouse
 from subscriber_analytics.plans.sql_statements import stated_sql
-from subscriber_analytics.sinks.catalog import refresh_table
+from subscriber_analytics.sinks.catalog import ensure_table, refresh_table
 from subscriber_analytics.sources.tables import raw_users, read_table
 
 from .duck import connect, rows, same_rows
@@ -119,7 +119,7 @@ def test_export_round_trip(spark, sf001, scratch_dir):
         assert p[1] == u.name and p[2] == u.email and p[8] == ("True" if u.is_active else "False")
         assert p[10] == f"{u.monthly_spend:.2f}" and p[6] == u.signup_date.isoformat()
     written = []
-    for part in sorted(glob.glob(os.path.join(path, "part-*.csv"))):
+    for part in sorted(glob.glob(os.path.join(path, "part-*.txt"))):
         with open(part, encoding="utf-8", newline="") as fh:
             written += list(csv.reader(fh))[1:]
     assert sorted(map(tuple, written)) == sorted(map(tuple, parsed))
@@ -129,3 +129,27 @@ def test_quoting_in_export_lines(spark):
     # Made-up rows with a comma, a quote and a line break in text fields.
     df = spark.createDataFrame([(1, 'a,b', 'q"x', "l\nm", None)], "id bigint, a string, b string, c string, d string")
     assert [r.line for r in csv_lines(df).collect()] == ["id,a,b,c,d", '1,"a,b","q""x","l\nm",']
+
+
+def test_stop_between_renames_loses_nothing(spark):
+    db = _db("stopped")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {db}")
+    refresh_table(spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string"), f"{db}.t")
+    # As a stop between the two renames of a refresh leaves it.
+    spark.sql(f"ALTER TABLE {db}.t RENAME TO {db}.t__previous")
+    empty = spark.createDataFrame([], "id bigint, v string")
+    assert refresh_table(empty, f"{db}.t", on_empty="keep") == 2
+    spark.sql(f"ALTER TABLE {db}.t RENAME TO {db}.t__previous")
+    ensure_table(spark, f"{db}.t", empty.schema)
+    assert spark.table(f"{db}.t").count() == 2
+
+
+def test_export_leaves_line_breaks_in_fields_alone(spark, scratch_dir):
+    values = ["one\ntwo", "one\r\ntwo", 'say "hi", now', "plain", ""]
+    path = os.path.join(scratch_dir, "export")
+    export_table_csv(spark.createDataFrame(list(enumerate(values)), "id int, v string").coalesce(1), path)
+    (part,) = [f for f in os.listdir(path) if f.startswith("part-")]
+    with open(os.path.join(path, part), encoding="utf-8", newline="") as fh:
+        content = fh.read()
+    quoted = ['"one\ntwo"', '"one\r\ntwo"', '"say ""hi"", now"', "plain", ""]
+    assert content == "".join(f"{line}\r\n" for line in ["id,v", *[f"{n},{v}" for n, v in enumerate(quoted)]])
