@@ -198,14 +198,14 @@ def spend_outliers_by_file(accepted: DataFrame, factor: int = 100) -> DataFrame:
 def active_flag_consistency(accepted: DataFrame, recent_days: int = 30, stale_days: int = 365) -> DataFrame:
     """Per landed file and plan: rows whose active flag disagrees with their last login.
 
-    `inactive_recent` counts rows marked inactive that logged in within
-    `recent_days` of the file's business date; `active_stale` counts rows
+    `inactive_recent` counts rows marked inactive that logged in at most
+    `recent_days` before or after the file's business date; `active_stale` counts rows
     marked active whose last login is more than `stale_days` before it.
     """
     idle = F.datediff(business_date("src_file"), F.col("last_login"))
     return accepted.groupBy("src_file", "subscription_type").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(~F.col("is_active") & (idle <= F.lit(recent_days))).alias("inactive_recent"),
+        F.count_if(~F.col("is_active") & (F.abs(idle) <= F.lit(recent_days))).alias("inactive_recent"),
         F.count_if(F.col("is_active") & (idle > F.lit(stale_days))).alias("active_stale"),
     )
 

@@ -84,22 +84,24 @@ def plan_migrations(versions: DataFrame, key: str = "email", value: str = "subsc
 
 
 def reactivation_rate(rows: DataFrame, key: str = "email", value: str = "subscription_type") -> DataFrame:
-    """Per plan: keys first seen inactive on that plan, and how many later arrive active.
+    """Per plan: keys first seen inactive on that plan, and how many arrive active in a later delivery.
 
     One aggregate per key finds its first inactive row and its last active
-    row in delivery order; a key is reactivated when the active row comes
-    later. The plan is the one of the first inactive row.
+    delivery; a key is reactivated when that delivery comes after the one of
+    the inactive row. Lines of the same file tell nothing about time. The plan is the one of the first inactive row.
     """
     order = F.struct(*[F.col(c) for c in SOURCE_ORDER])
+    delivery = F.struct("landed_at", "src_file")
     inactive = ~F.col("is_active")
     per_key = rows.groupBy(key).agg(
         F.min(F.when(inactive, order)).alias("_first_off"),
-        F.max(F.when(F.col("is_active"), order)).alias("_last_on"),
+        F.min(F.when(inactive, delivery)).alias("_off_delivery"),
+        F.max(F.when(F.col("is_active"), delivery)).alias("_last_on"),
         F.min_by(F.col(value), F.when(inactive, order)).alias("_plan"),
     )
     flagged = per_key.where(F.col("_first_off").isNotNull()).select(
         F.col("_plan").alias(value),
-        (F.col("_last_on").isNotNull() & (F.col("_last_on") > F.col("_first_off"))).alias("_back"),
+        (F.col("_last_on").isNotNull() & (F.col("_last_on") > F.col("_off_delivery"))).alias("_back"),
     )
     return flagged.groupBy(value).agg(
         F.count(F.lit(1)).alias("inactive_users"),

@@ -1,13 +1,14 @@
--- Per plan of the first inactive row: emails seen inactive, and how many arrive active later.
+-- Per plan of the first inactive row: emails seen inactive, and how many arrive active in a later delivery.
 WITH ordered AS (
   SELECT email, subscription_type, is_active,
-         row_number() OVER (ORDER BY landed_at, src_file, line_no) AS ord
+         row_number() OVER (ORDER BY landed_at, src_file, line_no) AS ord,
+         dense_rank() OVER (ORDER BY landed_at, src_file) AS delivery
   FROM classified
   WHERE reason IS NULL AND email <> ''
 ), per_email AS (
   SELECT email,
-         min(ord) FILTER (WHERE NOT is_active) AS first_off,
-         max(ord) FILTER (WHERE is_active) AS last_on,
+         min(delivery) FILTER (WHERE NOT is_active) AS first_off,
+         max(delivery) FILTER (WHERE is_active) AS last_on,
          arg_min(subscription_type, ord) FILTER (WHERE NOT is_active) AS plan
   FROM ordered GROUP BY email
 )

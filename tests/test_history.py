@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from subscriber_analytics.operators import history
+from subscriber_analytics.operators import deliveries, history
 from subscriber_analytics.operators.cleaning import accepted_users, classify_users
 from subscriber_analytics.operators.ordering import SOURCE_ORDER
 from subscriber_analytics.plans import upserts
@@ -64,3 +64,28 @@ def test_upsert_in_batches_equals_one_pass(spark, sf001):
     assert again.exceptAll(expected).count() == 0
     ledger = spark.table(f"{db}.{upserts.LEDGER_TABLE}")
     assert ledger.count() == len(files)
+
+
+def test_reactivation_needs_a_later_delivery(spark):
+    # Made-up rows: back in a later file, active only further down the same file, and never inactive.
+    day = [dt.datetime(2025, 1, d) for d in (1, 2)]
+    rows = [
+        ("back@x.test", "Basic", False, day[0], "f1", 2),
+        ("back@x.test", "Free", True, day[1], "f2", 2),
+        ("same@x.test", "Basic", False, day[0], "f1", 3),
+        ("same@x.test", "Basic", True, day[0], "f1", 4),
+        ("on@x.test", "Free", True, day[0], "f1", 5),
+    ]
+    df = spark.createDataFrame(
+        rows, "email string, subscription_type string, is_active boolean, landed_at timestamp, src_file string, line_no long"
+    )
+    assert [tuple(r) for r in history.reactivation_rate(df).collect()] == [("Basic", 2, 1, 0.5)]
+
+
+def test_recent_logins_lie_around_the_business_date(spark):
+    # Made-up rows of one file: 30 days before, 30 and 31 days after its date, and over a year idle.
+    file = "landing/users/2025-03-01/users_1.csv"
+    logins = [(False, "2025-01-30"), (False, "2025-03-31"), (False, "2025-04-01"), (True, "2024-02-01"), (True, "2025-02-28")]
+    df = spark.createDataFrame([(file, "Free", a, d) for a, d in logins], "src_file string, subscription_type string, is_active boolean, d string")
+    got = deliveries.active_flag_consistency(df.withColumn("last_login", F.col("d").cast("date"))).collect()
+    assert [tuple(r) for r in got] == [(file, "Free", 5, 2, 1)]
