@@ -18,10 +18,6 @@ from pyspark.sql import types as T
 
 REPORT_SCHEMA = "check_id int, model string, column_name string, check_name string, failures bigint, passed boolean"
 
-# Declarations of checks are configuration, not data; a longer list than
-# this is refused rather than pulled to the driver.
-MAX_DECLARED_CHECKS = 10_000
-
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
     """Rows whose column is null; '' and white space are not null."""
@@ -49,11 +45,8 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence[str]) ->
 
 
 def _declared(checks: DataFrame) -> list:
-    rows = checks.select("check_id", "model", "column_name", "check_name", "accepted_values").limit(
-        MAX_DECLARED_CHECKS + 1
-    ).collect()
-    if len(rows) > MAX_DECLARED_CHECKS:
-        raise ValueError("too many declared checks")
+    """The declarations, which are configuration and shape the plan."""
+    rows = checks.select("check_id", "model", "column_name", "check_name", "accepted_values").collect()
     for r in rows:
         if r.check_name not in ("not_null", "unique", "accepted_values"):
             raise ValueError(f"unknown check {r.check_name!r} (check {r.check_id})")

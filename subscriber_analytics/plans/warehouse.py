@@ -125,11 +125,6 @@ def load_audit_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def append_rows(df: DataFrame, database: str, table: str) -> None:
-    """Append rows to a warehouse table, creating it if absent."""
-    append_table(df, f"{database}.{table}")
-
-
 # The warehouse model over the staged users: rows and mean spend per plan.
 USERS_ANALYTICS_SQL = """
 SELECT subscription_type,

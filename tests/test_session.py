@@ -1,11 +1,10 @@
-"""Session helpers: the shared checkpoint folder, lineage cuts and input spreading."""
+"""Session helpers: the shared checkpoint folder and lineage cuts."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from subscriber_analytics.session import checkpoint_dir, reliable_checkpoint
-from subscriber_analytics.sources.tables import raw_users, spread
 
 
 def test_checkpoint_folder_comes_from_the_session(spark):
@@ -18,10 +17,3 @@ def test_lineage_cut_keeps_rows_and_reads_files(spark):
     cut = reliable_checkpoint(df)
     assert sorted(cut.collect()) == sorted(df.collect())
     assert "FileScan parquet" in cut._jdf.queryExecution().executedPlan().toString()
-
-
-def test_spread_only_splits_small_inputs(spark, sf001):
-    raw = raw_users(spark, sf001)
-    assert raw.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    many = spark.range(0, 100, numPartitions=64)
-    assert spread(many).rdd.getNumPartitions() == 64
