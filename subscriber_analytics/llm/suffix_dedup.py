@@ -198,14 +198,14 @@ def _equal_strings(group: np.ndarray, at: np.ndarray, eight_bytes: np.ndarray) -
     """
     rows, classes = np.arange(len(at)), group
     for token in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
+        if not len(rows):
+            break
         value = eight_bytes[at[rows] + token]
         order = np.lexsort((value, classes))
         rows, classes, value = rows[order], classes[order], value[order]
         new = np.concatenate(([True], (classes[1:] != classes[:-1]) | (value[1:] != value[:-1])))
         tied = ~(new & np.append(new[1:], True))
         rows, classes = rows[tied], np.cumsum(new)[tied]
-        if not len(rows):
-            break
     return rows, classes
 
 

@@ -82,6 +82,15 @@ def test_repeated_passages_match_brute_force(documents):
     assert sum(len(spans) for _, spans in expected.values()) > 5
 
 
+def test_equal_strings_are_found_within_groups():
+    text = np.frombuffer(b"abc" * 80, np.uint8).astype(np.uint64)
+    eight = sum(text[n : len(text) - 7 + n] << np.uint64(8 * (7 - n)) for n in range(8))
+    rows, classes = suffix_dedup._equal_strings(np.array([1, 1, 1, 2]), np.array([0, 3, 4, 6]), eight)
+    assert sorted(rows) == [0, 1] and len(set(classes)) == 1
+    nothing = np.empty(0, np.int64)
+    assert not len(suffix_dedup._equal_strings(nothing, nothing, eight)[0])
+
+
 def test_rows_that_repeat_an_id_keep_their_text(spark):
     text = "0123456789 abc " * 4 + "".join(map(chr, range(65, 122)))
     docs = spark.createDataFrame([(1, text), (1, text), (2, text), (None, text)], "doc_id long, text string")
