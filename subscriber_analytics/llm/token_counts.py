@@ -33,7 +33,8 @@ from tokenizers import Tokenizer
 # with one leading space, then white space.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BLOCK_CHARACTERS = 1 << 24
-_ROW_BITS = 20
+_ROW_BITS, _TIMES_BITS = 20, 12
+_MOST_TIMES = (1 << _TIMES_BITS) - 1
 _BLOCK_BITS = 24
 # A pre-token's postings are brought together from this many input partitions, so that a word found
 # in every document is spread over several tasks when the input is very large.
@@ -86,11 +87,16 @@ def _postings(block: int, texts: list[str], counter: PreTokenCounter) -> tuple[n
     if not numbers:
         return settled, None
     key, times = np.unique(np.concatenate(keys), return_counts=True)
-    number = key >> _ROW_BITS
-    offsets = np.searchsorted(number, np.arange(len(numbers) + 1)) * 8
-    pairs = np.stack((key & ((1 << _ROW_BITS) - 1), times), axis=1).astype("<u4")
+    # A posting is one 32-bit number, the row and how often; what exceeds its bits takes further postings.
+    full = (times - 1) // _MOST_TIMES
+    last = np.cumsum(full + 1) - 1
+    key, rest = np.repeat(key, full + 1), times - full * _MOST_TIMES
+    times = np.full(len(key), _MOST_TIMES)
+    times[last] = rest
+    offsets = np.searchsorted(key >> _ROW_BITS, np.arange(len(numbers) + 1)) * 4
+    packed = ((key & ((1 << _ROW_BITS) - 1)) << _TIMES_BITS | times).astype("<u4")
     postings = pa.Array.from_buffers(
-        pa.binary(), len(numbers), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(pairs.tobytes())]
+        pa.binary(), len(numbers), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(packed.tobytes())]
     )
     return settled, pa.RecordBatch.from_arrays(
         [pa.array(list(numbers), pa.string()), pa.array(np.full(len(numbers), block)), postings],
@@ -145,11 +151,11 @@ def token_counts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
             distinct = listed.column("pre_token").dictionary_encode()
             pieces = np.array(counter.pieces(distinct.dictionary.to_pylist()))[distinct.indices.to_numpy()]
             postings = listed.column("postings")
-            sizes = pc.binary_length(postings).to_numpy() // 8
-            pairs = np.frombuffer(b"".join(postings.to_pylist()), "<u4").reshape(-1, 2).astype(np.int64)
-            rows = (np.repeat(listed.column("block").to_numpy(), sizes) << _ROW_BITS) | pairs[:, 0]
+            sizes = pc.binary_length(postings).to_numpy() // 4
+            packed = np.frombuffer(b"".join(postings.to_pylist()), "<u4").astype(np.int64)
+            rows = (np.repeat(listed.column("block").to_numpy(), sizes) << _ROW_BITS) | packed >> _TIMES_BITS
             row, place = np.unique(rows, return_inverse=True)
-            tokens = np.bincount(place, weights=pairs[:, 1] * np.repeat(pieces, sizes)).astype(np.int64)
+            tokens = np.bincount(place, weights=(packed & _MOST_TIMES) * np.repeat(pieces, sizes)).astype(np.int64)
             empty = [pa.nulls(len(row), kind) for kind in (plain.column("id").type, pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(row), *empty, pa.array(tokens)], ["row", "id", "n_bytes", "n_tokens"])
 
@@ -160,10 +166,8 @@ def token_counts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
         F.xxhash64("pre_token", F.floor(F.col("block") / (_PARTITIONS_TOGETHER << _BLOCK_BITS)))
     )
     return (
-        listed.withColumn("together", together)
-        .repartition("together")
-        .sortWithinPartitions("together")
-        .drop("together")
+        listed.repartition(together)
+        .sortWithinPartitions("pre_token")
         .mapInArrow(weighted, f"row long, id {id_type}, n_bytes long, n_tokens long")
         .groupBy("row")
         .agg(F.max("id").alias(id_col), F.max("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))

@@ -18,7 +18,7 @@ def documents(spark):
     passage = " ".join(draw.choices(words, k=60))
     texts += [texts[0], texts[1], texts[2] + " end", texts[3].upper()]
     texts += [texts[n] + "\n" + passage + " " + texts[n + 1] for n in range(5, 12)]
-    texts += [None, None, "", " ", "\n\t", "▁ a▁b", "a" * 700, "x  y   z", "<|endoftext|> 42 <s>", "日本語 текст", " ".join(draw.choices(words, k=9000))]
+    texts += [None, None, "", " ", "\n\t", "▁ a▁b", "a" * 700, "wörd " * 9000, "x  y   z", "<|endoftext|> 42 <s>", "日本語 текст", " ".join(draw.choices(words, k=9000))]
     rows = [(n, text, draw.choice(["s0", "s0", "s1", "s2", None]), "clash", 1, None) for n, text in enumerate(texts)]
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
