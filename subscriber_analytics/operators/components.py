@@ -11,7 +11,7 @@ from subscriber_analytics.session import Frames
 HOT_SHARE = 1000
 
 
-def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, n_rows: int, count: str = "n") -> DataFrame:
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str | list[str], n_rows: int, count: str = "n") -> DataFrame:
     """Inner join of `rows` (of which there are `n_rows`) with a table holding one row per key.
 
     `per_key[count]` says how many of the rows carry the key. At most

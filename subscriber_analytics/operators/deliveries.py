@@ -145,6 +145,21 @@ def spend_percentiles_by_plan(users: DataFrame) -> DataFrame:
     )
 
 
+def delivery_lag_percentiles(raw: DataFrame) -> DataFrame:
+    """Per month of business dates: files, and median and 90th percentile (nearest rank) of their hours to landing.
+
+    Hours count from the start of the business date in UTC. Files without a
+    date in their path are left out.
+    """
+    files = raw.groupBy("src_file").agg(F.min("landed_at").alias("landed_at"))
+    dated = files.withColumn("_date", business_date("src_file")).where("_date is not null")
+    micros = F.unix_micros("landed_at") - F.unix_date("_date") * F.lit(86_400_000_000)
+    lags = dated.select(F.date_format("_date", "yyyy-MM").alias("month"), (micros / F.lit(3_600_000_000)).alias("hours"))
+    return nearest_rank_percentiles(lags, "month", "hours").select(
+        "month", F.col("n").alias("files"), F.col("p50").alias("median_hours"), F.col("p90").alias("p90_hours")
+    )
+
+
 def reject_rate_trend(classified: DataFrame) -> DataFrame:
     """Per business day of the landed files: rows, and rejected rows and rate per reason.
 

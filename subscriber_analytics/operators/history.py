@@ -108,3 +108,29 @@ def reactivation_rate(rows: DataFrame, key: str = "email", value: str = "subscri
         F.count_if("_back").alias("reactivated"),
         (F.count_if("_back") / F.count(F.lit(1))).cast("double").alias("reactivation_rate"),
     )
+
+
+def user_changes(rows: DataFrame, compared: Sequence[str], key: str = "email") -> DataFrame:
+    """What each delivered file added or changed per key: one row per key and file that made a difference.
+
+    The last row of a key in a file counts. It is held against the key's row
+    from the file before, found by consecutive numbers, so a key that comes
+    in every file is split across tasks. `changed_columns` is empty for an
+    insert; a file that repeats what is known gives no row.
+    """
+    per_file = keep_last(rows.select(key, *SOURCE_ORDER, *compared), [key, "src_file"])
+    seq = assign_consecutive_ids(per_file, (key, "landed_at", "src_file"), "_seq")
+    before = seq.select((F.col("_seq") + 1).alias("_seq"), F.struct(key, *compared).alias("_before"))
+    known = F.coalesce(F.col(f"_before.{key}") == F.col(key), F.lit(False))
+    differing = F.array_compact(
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in compared])
+    )
+    changes = seq.join(before, "_seq", "left").select(
+        key,
+        "src_file",
+        "landed_at",
+        F.when(known, "update").otherwise("insert").alias("change"),
+        F.when(known, differing).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+        *compared,
+    )
+    return changes.where((F.col("change") == "insert") | (F.size("changed_columns") > 0))

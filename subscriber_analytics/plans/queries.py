@@ -23,6 +23,7 @@ from subscriber_analytics.operators import (
     quality,
     reports,
     sketches,
+    subscribers,
 )
 from subscriber_analytics.plans import publishing, upserts, warehouse
 from subscriber_analytics.plans.runs import ANALYTICS_NAMESPACE, WAREHOUSE_NAMESPACE, namespace, run_folder
@@ -147,7 +148,7 @@ def branch_plan_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
 
 def filter_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids of users on plan 'Premium' in country 'Estmark'."""
-    users = users_table(spark, tables_dir)
+    users = warehouse.users_table(raw_users(spark, tables_dir), columns=("id", "subscription_type", "country"))
     return dashboard.filter_segment(users, DEFAULT_DASHBOARD_PLAN, DEFAULT_SEGMENT_COUNTRY).select("id")
 
 
@@ -256,12 +257,12 @@ def profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Schema, row count and column count of the loaded users table."""
     from subscriber_analytics.schemas import USERS_TABLE
 
-    return quality.profile_table(users_table(spark, tables_dir), USERS_TABLE)
+    return quality.profile_table(_users_rows(spark, tables_dir), USERS_TABLE)
 
 
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 loaded users with the smallest ids."""
-    return quality.preview_rows(users_table(spark, tables_dir), 20, ("id",))
+    return quality.preview_rows(warehouse.first_users(raw_users(spark, tables_dir), 20), 20, ("id",))
 
 
 def export_users_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -496,3 +497,45 @@ def reactivation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def country_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Countries arriving in several spellings, with rows per spelling."""
     return deliveries.country_label_variants(raw_users(spark, tables_dir))
+
+
+# ---- subscribers over time --------------------------------------------------------
+
+
+def _merged_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest accepted row per email, as the incremental merge leaves it."""
+    return upserts.latest_by_email(_accepted_with_order(spark, tables_dir))
+
+
+def user_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish which users each landed file added or changed, and in which columns."""
+    db = run_namespace(spark, WAREHOUSE_NAMESPACE)
+    return upserts.publish_user_changes(raw_users(spark, tables_dir), db)
+
+
+def monthly_revenue_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's recurring revenue, split into new, returned, expanded, contracted and lost."""
+    from pyspark.sql import functions as F
+
+    rows = _accepted_with_order(spark, tables_dir).where(F.col("email") != F.lit(""))
+    return subscribers.monthly_revenue_movements(rows)
+
+
+def plan_survival_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each plan's subscribers still there after each 30-day period."""
+    return subscribers.plan_survival_curve(_merged_users(spark, tables_dir))
+
+
+def anonymised_user_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User rows without identifiers, each sharing its age band, country and plan with at least nine others."""
+    return subscribers.anonymised_release(_merged_users(spark, tables_dir), 10)
+
+
+def delivery_lag_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th percentile of the hours from business date to landing, per month."""
+    return deliveries.delivery_lag_percentiles(raw_users(spark, tables_dir))
+
+
+def email_domain_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded users per email domain and plan, the placeholder address counted apart."""
+    return subscribers.email_domain_mix(_users_rows(spark, tables_dir))

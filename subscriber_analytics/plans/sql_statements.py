@@ -25,10 +25,11 @@ TRIM_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 _BLOCKS = (
     ("classified", "classified_users"),
     ("users_csv", "users_csv"),
+    ("merged_users", "merged_users"),
     ("report_view", "report_view"),
     ("inactivity_rows", "inactivity_rows"),
 )
-_DEPENDS = {"users_csv": ("classified",), "inactivity_rows": ("report_view",)}
+_DEPENDS = {"users_csv": ("classified",), "merged_users": ("classified",), "inactivity_rows": ("report_view",)}
 
 # Jobs whose result the SQL states, and the file holding it.
 _QUERIES = {
@@ -73,6 +74,12 @@ _QUERIES = {
     "active_flag_consistency": "active_flag_consistency",
     "reactivation_rate": "reactivation_rate",
     "country_label_variants": "country_label_variants",
+    "user_change_feed": "user_change_feed",
+    "monthly_revenue_movements": "monthly_revenue_movements",
+    "plan_survival_curve": "plan_survival_curve",
+    "anonymised_user_release": "anonymised_user_release",
+    "delivery_lag_percentiles": "delivery_lag_percentiles",
+    "email_domain_mix": "email_domain_mix",
     "streaming_ingest_users": "clean_users",
     "streaming_subscription_summary": "subscription_summary",
     "streaming_dashboard_counts": "streaming_dashboard_counts",

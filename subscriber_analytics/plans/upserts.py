@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from subscriber_analytics.operators.cleaning import accepted_users, classify_users, rejected_users
-from subscriber_analytics.operators.history import keep_last, merge_latest
+from subscriber_analytics.operators.history import keep_last, merge_latest, user_changes
 from subscriber_analytics.operators.ordering import SOURCE_ORDER
 from subscriber_analytics.schemas import CLEAN_USER_COLUMNS
 from subscriber_analytics.sinks.catalog import append_table, ensure_namespace, ensure_table, refresh_table
@@ -23,6 +23,7 @@ from subscriber_analytics.sinks.catalog import append_table, ensure_namespace, e
 MERGED_TABLE = "users_by_email"
 LEDGER_TABLE = "merged_user_files"
 QUARANTINE_TABLE = "users_by_email_rejects"
+CHANGES_TABLE = "user_changes"
 
 # The email key first, then the other typed columns and where the row came from.
 MERGED_SCHEMA = T.StructType(
@@ -35,6 +36,7 @@ MERGED_SCHEMA = T.StructType(
     ]
 )
 MERGED_COLUMNS = tuple(f.name for f in MERGED_SCHEMA.fields)
+COMPARED_COLUMNS = tuple(f.name for f in CLEAN_USER_COLUMNS.fields if f.name != "email")
 
 LEDGER_SCHEMA = T.StructType(
     [T.StructField("src_file", T.StringType()), T.StructField("landed_at", T.TimestampType())]
@@ -87,3 +89,15 @@ def upsert_users_by_email(
     refresh_table(merged, target, on_empty="clear")
     append_table(new_files, ledger_name)
     return spark.table(target)
+
+
+def publish_user_changes(raw: DataFrame, database: str, table: str = CHANGES_TABLE) -> DataFrame:
+    """Publish what each landed file changed in the merged users table; return the published table.
+
+    The feed is derived from all deliveries and swapped in whole, so a run
+    that was stopped and repeated still holds the changes of each file once.
+    """
+    ensure_namespace(raw.sparkSession, database)
+    accepted = accepted_users(classify_users(raw, keep=SOURCE_ORDER)).where(F.col("email") != F.lit(""))
+    refresh_table(user_changes(accepted, COMPARED_COLUMNS), f"{database}.{table}", on_empty="clear")
+    return raw.sparkSession.table(f"{database}.{table}")

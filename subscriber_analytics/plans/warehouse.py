@@ -7,9 +7,10 @@ table through a staged swap. It never dedupes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subscriber_analytics.operators.cleaning import CLEAN_COLUMNS, accepted_users, classify_users, rejected_users
@@ -31,11 +32,21 @@ def users_rows(raw: DataFrame) -> DataFrame:
     return accepted_users(classify_users(raw, keep=())).select(*CLEAN_COLUMNS)
 
 
-def users_table(raw: DataFrame, start: int = 1) -> DataFrame:
-    """The content of users_csv after a load: ids from `start` in source order."""
+def users_table(raw: DataFrame, start: int = 1, columns: Sequence[str] = USERS_TABLE_COLUMNS) -> DataFrame:
+    """The content of users_csv after a load: ids from `start` in source order.
+
+    Naming fewer `columns` (with `id`) spares the others the numbering pass.
+    """
     accepted = accepted_users(classify_users(raw, keep=SOURCE_ORDER))
-    numbered = assign_consecutive_ids(accepted, SOURCE_ORDER, "id", start)
-    return numbered.select(*USERS_TABLE_COLUMNS)
+    needed = accepted.select(*SOURCE_ORDER, *[c for c in columns if c != "id"])
+    return assign_consecutive_ids(needed, SOURCE_ORDER, "id", start).select(*columns)
+
+
+def first_users(raw: DataFrame, n: int) -> DataFrame:
+    """The first `n` rows of users_csv after a load, without numbering the rest."""
+    first = accepted_users(classify_users(raw, keep=SOURCE_ORDER)).orderBy(*SOURCE_ORDER).limit(n)
+    position = F.row_number().over(Window.orderBy(*SOURCE_ORDER)).cast("long")
+    return first.withColumn("id", position).select(*USERS_TABLE_COLUMNS)
 
 
 def assign_user_ids(raw: DataFrame) -> DataFrame:
