@@ -186,7 +186,9 @@ def encode_pieces(text: Column, model: bytes, variant: Column | None = None, dro
         missing = pa.array([one is None for one in encoded], pa.bool_())
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values), mask=missing)
 
-    return encode(text, (F.lit(0) if variant is None else variant).cast("int"))
+    # Spark repeats a deterministic function for each function that reads its result, such as decoding.
+    once = encode.asNondeterministic()
+    return once(text, (F.lit(0) if variant is None else variant).cast("int"))
 
 
 def decode_pieces(ids: Column, model: bytes) -> Column:
