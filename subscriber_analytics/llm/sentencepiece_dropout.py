@@ -197,6 +197,7 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         contents = _model(model).decode
-        return pa.array([None if row.as_py() is None else contents(row.values.to_pylist()) for row in rows], pa.string())
+        texts = [contents(row.values.to_numpy(zero_copy_only=False).tolist()) if row.is_valid else None for row in rows]
+        return pa.array(texts, pa.string())
 
     return decode(ids)
