@@ -141,16 +141,21 @@ def _model(serialized: bytes) -> PieceModel:
 
 
 class _Words(dict):
-    """Encoded words of one variant as bytes of 32-bit ids, filled on first use and emptied when full."""
+    """Encoded words of one variant as bytes of 32-bit ids, filled on first use.
 
-    LIMIT = 200_000
+    When full, the words move aside and return on their next use, so frequent ones stay.
+    """
+
+    LIMIT = 40_000
 
     def __init__(self, model: PieceModel, seed: int, dropout: float):
         self._encode = lambda word: array("i", model.encode_word(word, seed, dropout)).tobytes()
+        self._aside: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        encoded = self._encode(word)
+        encoded = self._aside.get(word) or self._encode(word)
         if len(self) >= self.LIMIT:
+            self._aside = dict(self)
             self.clear()
         if len(word) < 64:
             self[word] = encoded
@@ -174,17 +179,14 @@ def encode_pieces(text: Column, model: bytes, variant: Column | None = None, dro
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array, variants: pa.Array) -> pa.Array:
         find = _model(model).words
-        encoded = [
-            None
-            if text is None
-            else b"".join(map(_words(model, seed, variant or 0, dropout).__getitem__, find(" " + text))) if text else b""
-            for text, variant in zip((one.as_py() for one in texts), variants.to_pylist())
-        ]
-        lengths = [0 if one is None else len(one) // 4 for one in encoded]
-        offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
-        values = np.frombuffer(b"".join(one for one in encoded if one), np.int32)
-        missing = pa.array([one is None for one in encoded], pa.bool_())
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values), mask=missing)
+        values, ends = bytearray(), [0]
+        for text, variant in zip(texts, variants.to_pylist()):
+            if whole := text.as_py():
+                known = _words(model, seed, variant or 0, dropout)
+                values += b"".join(map(known.__getitem__, find(" " + whole)))
+            ends.append(len(values) // 4)
+        ids = pa.array(np.frombuffer(values, np.int32))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids, mask=texts.is_null())
 
     # Spark repeats a deterministic function for each function that reads its result, such as decoding.
     once = encode.asNondeterministic()
