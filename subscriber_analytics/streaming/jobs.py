@@ -13,12 +13,9 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from subscriber_analytics.functions import business_date
 from subscriber_analytics.operators import api_users, reports
@@ -181,55 +178,35 @@ def signup_windows(spark: SparkSession, outcomes_path: str) -> DataFrame:
 
 # ---- revenue report over a stream -----------------------------------------------
 
-_FIRST_ROW_SCHEMA = T.StructType(
-    [
-        T.StructField("email", T.StringType()),
-        T.StructField("subscription_type", T.StringType()),
-        T.StructField("monthly_spend", T.DoubleType()),
-        T.StructField("landed_at", T.TimestampType()),
-        T.StructField("src_file", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-    ]
-)
-_SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
-
 
 def start_subscription_summary(
     stream: DataFrame, firsts_path: str, checkpoint: str, available_now: bool = True, wait: bool = True
 ) -> StreamingQuery:
-    """Keep the first complete row per exact email, across batches, in a file sink.
+    """Keep the first complete row per exact email, across batches.
 
-    Seen emails live in the streaming state store, keyed by email, so a
-    later batch never counts an email again. Within an email's group only
-    the best row so far is held, whatever the group's size.
+    The first row of each email lives in the streaming state store, so a
+    later batch never replaces it. Rows are reduced to one per email before
+    they are shuffled, however many share an address. Each batch writes the
+    emails it touched; one touched again is written again with the same row.
     """
-    order = ["landed_at", "src_file", "line_no"]
-    columns = [f.name for f in _FIRST_ROW_SCHEMA.fields]
-
-    # Defined here so that it travels to the Python workers by value.
-    def first_row_once(key, batches, state):
-        """Emit an email's first row in source order, once; later rows never count."""
-        best = None
-        for pdf in batches:
-            if state.exists or pdf.empty:
-                continue
-            top = pdf if len(pdf) == 1 else pdf.sort_values(order, kind="mergesort").head(1)
-            best = top if best is None else pd.concat([best, top]).sort_values(order, kind="mergesort").head(1)
-        if best is not None and not state.exists:
-            state.update((True,))
-            yield best[columns]
-
     view = reports.report_view(stream).dropna(subset=["email", "age", "monthly_spend"])
-    firsts = view.select(*columns).groupBy("email").applyInPandasWithState(
-        first_row_once, _FIRST_ROW_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    query = _writer(firsts, checkpoint, available_now).outputMode("append").format("parquet").start(firsts_path)
+    firsts = _first_rows(view.select("email", F.struct(*SOURCE_ORDER, "subscription_type", "monthly_spend").alias("first")))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, firsts_path, batch_id)
+
+    query = _writer(firsts, checkpoint, available_now).outputMode("update").foreachBatch(publish).start()
     return _run(query, wait)
 
 
+def _first_rows(rows: DataFrame) -> DataFrame:
+    """One row per email: the smallest struct `first`, which begins with the source order."""
+    return rows.groupBy("email").agg(F.min("first").alias("first"))
+
+
 def subscription_summary_from_firsts(spark: SparkSession, firsts_path: str) -> DataFrame:
     """The revenue report over the kept first rows."""
-    firsts = spark.read.parquet(firsts_path)
+    firsts = _first_rows(read_batches(spark, firsts_path)).select("first.*")
     return (
         firsts.groupBy("subscription_type")
         .agg(F.count(F.lit(1)).alias("nb_users"), F.sum("monthly_spend").alias("total_revenue"))
