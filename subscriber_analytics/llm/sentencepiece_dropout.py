@@ -146,7 +146,7 @@ class _Words(dict):
     When full, the words move aside and return on their next use, so frequent ones stay.
     """
 
-    LIMIT = 40_000
+    LIMIT = 80_000
 
     def __init__(self, model: PieceModel, seed: int, dropout: float):
         self._encode = lambda word: array("i", model.encode_word(word, seed, dropout)).tobytes()
