@@ -48,9 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Piece ids of each document; repeats of a document may differ in their segmentation."""
-    variant = F.pmod(F.monotonically_increasing_id(), F.lit(queries.SEGMENTATIONS))
-    pieces = sentencepiece_dropout.encode_pieces(F.col("text"), queries.piece_model(), variant)
+    """Piece ids of each document; each repeat of a document is segmented anew."""
+    pieces = sentencepiece_dropout.encode_pieces(F.col("text"), queries.piece_model(), F.monotonically_increasing_id())
     return docs.select("doc_id", "lang", "source", pieces.alias("piece_ids")).withColumn("n_pieces", F.size("piece_ids"))
 
 

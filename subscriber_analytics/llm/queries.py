@@ -34,7 +34,6 @@ URL_RULES = (
 )
 SOURCE_WEIGHTS = (5, 2, 1)
 CONTEXT_TOKENS = 512
-SEGMENTATIONS = 4
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -111,9 +110,8 @@ def varied_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pieces of each document with seeded merge-dropout, and whether they decode to its text."""
     model = piece_model()
     docs = _table(spark, tables_dir, "documents")
-    variant = F.pmod(F.xxhash64("doc_id"), F.lit(SEGMENTATIONS))
     encoded = docs.select(
-        "doc_id", "text", sentencepiece_dropout.encode_pieces(F.col("text"), model, variant).alias("piece_ids")
+        "doc_id", "text", sentencepiece_dropout.encode_pieces(F.col("text"), model, F.xxhash64("doc_id")).alias("piece_ids")
     )
     decoded = sentencepiece_dropout.decode_pieces(F.col("piece_ids"), model)
     return encoded.select(

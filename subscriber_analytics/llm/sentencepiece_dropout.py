@@ -2,22 +2,27 @@
 
 A merge-type (BPE) model joins neighbouring pieces, best-scored merge first.
 With dropout, a candidate that comes up on the agenda is skipped with a given
-probability, which gives other segmentations of the same text. Whether it is
-skipped follows from a keyed hash of the seed, the variant, the word and the
-place of the merge, so every run and every executor gives the same pieces.
+probability, which gives other segmentations of the same text. Each occurrence
+of a word is drawn on its own: the numbers of candidates between two skipped
+ones are drawn along the text, from a generator keyed by the seed, the variant
+and the text, so every run and every executor gives the same pieces.
 
 Merges never join what no piece of the model holds together, such as a word
-and the space after it, so a text is cut there, and each distinct word is
-encoded once per variant and task. Every segmentation decodes to the text it was made from.
+and the space after it, so a text is cut there. What a word becomes depends
+only on which of its candidates are skipped, so that is looked up by the word
+and these. Every segmentation decodes to the text it was made from.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain, repeat
+from math import log, log1p
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +32,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-_MIX = 0x9E3779B1
 _NEVER = float("inf")
 _SHORT = 48
+_KEPT = 64
 # Runs of letters and of other signs, each with the spaces before it (raised digits are no letters, though
 # the class of word signs holds them); then just what lies between spaces.
 _WORDS = (r" *[^\W\d_²³¹]+| *\n| *(?:[^\w \n]|[\d_²³¹])+| +", r" *[^ ]+| +")
@@ -66,44 +71,47 @@ class PieceModel:
             if all(self.words(piece) == [piece] for piece in pieces):
                 break
 
-    def encode_word(self, word: str, seed: int, dropout: float) -> list[int]:
-        """Piece ids of a word, its spaces included, skipping merges by the keyed hash."""
+    def encode_word(self, word: str, gaps: Iterator[float] = iter(())) -> tuple[list[int], int]:
+        """Piece ids of a word, its spaces included, and the number of merges after the last skipped one.
+
+        `gaps` are the numbers of merges to carry out before each one to skip; after the last gap none is skipped.
+        """
         parts = list(word.translate(_SWAP_SPACES) if SPACE in word else word.replace(" ", SPACE))
-        drawn = xxhash.xxh64_intdigest(word.encode(), seed) | 1 if dropout else 0
-        limit = int(dropout * (1 << 32))
-        merge = self._merge_short if len(parts) <= _SHORT else self._merge_long
+        merged, rest = (self._merge_short if len(parts) <= _SHORT else self._merge_long)(parts, gaps)
         ids: list[int] = []
-        for part in merge(parts, drawn, limit):
+        for part in merged:
             known = self.ids.get(part)
             if known is not None:
                 ids.append(known)
             else:  # the sign for a space stands for itself here and is written as bytes
                 ids.extend(self.byte_ids[byte] for byte in part.translate(_SWAP_SPACES).encode())
-        return ids
+        return ids, rest
 
-    def _merge_short(self, parts: list[str], drawn: int, limit: int) -> list[str]:
+    def _merge_short(self, parts: list[str], gaps: Iterator[float]) -> tuple[list[str], int]:
         """Merge with an agenda that holds the cost of each neighbouring pair and is searched for its minimum."""
         cost = self.costs.get
         agenda = [cost(one + other, _NEVER) for one, other in zip(parts, parts[1:])]
-        starts = list(range(len(parts)))
+        gap, done = next(gaps, _NEVER), 0
         while agenda:
             best = min(agenda)
             if best == _NEVER:
                 break
             at = agenda.index(best)
-            joined = parts[at] + parts[at + 1]
-            if drawn * (starts[at] * _MIX + len(joined)) >> 24 & 0xFFFFFFFF < limit:
+            if done == gap:
                 agenda[at] = _NEVER
+                gap, done = next(gaps, _NEVER), 0
                 continue
+            done += 1
+            joined = parts[at] + parts[at + 1]
             parts[at] = joined
-            del parts[at + 1], starts[at + 1], agenda[at]
+            del parts[at + 1], agenda[at]
             if at < len(agenda):
                 agenda[at] = cost(joined + parts[at + 1], _NEVER)
             if at:
                 agenda[at - 1] = cost(parts[at - 1] + joined, _NEVER)
-        return parts
+        return parts, done
 
-    def _merge_long(self, parts: list, drawn: int, limit: int) -> list[str]:
+    def _merge_long(self, parts: list, gaps: Iterator[float]) -> tuple[list[str], int]:
         """The same merges with a heap as agenda, for words whose length would make searching slow."""
         costs = self.costs
         after = list(range(1, len(parts) + 1))
@@ -112,13 +120,16 @@ class PieceModel:
             (costs[joined], at, joined) for at in range(len(parts) - 1) if (joined := parts[at] + parts[at + 1]) in costs
         ]
         heapify(agenda)
+        gap, done = next(gaps, _NEVER), 0
         while agenda:
             _, at, joined = heappop(agenda)
             right = after[at]
             if parts[at] is None or right == len(parts) or parts[at] + parts[right] != joined:
                 continue
-            if drawn * (at * _MIX + len(joined)) >> 24 & 0xFFFFFFFF < limit:
+            if done == gap:
+                gap, done = next(gaps, _NEVER), 0
                 continue
+            done += 1
             parts[at], parts[right] = joined, None
             after[at] = following = after[right]
             if following < len(parts):
@@ -128,7 +139,7 @@ class PieceModel:
             previous = before[at]
             if previous >= 0 and (longer := parts[previous] + joined) in costs:
                 heappush(agenda, (costs[longer], previous, longer))
-        return [part for part in parts if part is not None]
+        return [part for part in parts if part is not None], done
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of the pieces, without the space that encoding puts in front."""
@@ -140,57 +151,103 @@ def _model(serialized: bytes) -> PieceModel:
     return PieceModel(serialized)
 
 
-class _Words(dict):
-    """Encoded words of one variant as bytes of 32-bit ids, filled on first use.
+class _Recent(dict):
+    """Encoded words as bytes of 32-bit ids, each with its merges after the last skipped one, filled on first use.
 
     When full, the words move aside and return on their next use, so frequent ones stay.
     """
 
-    LIMIT = 80_000
+    LIMIT = 100_000
 
-    def __init__(self, model: PieceModel, seed: int, dropout: float):
-        self._encode = lambda word: array("i", model.encode_word(word, seed, dropout)).tobytes()
-        self._aside: dict[str, bytes] = {}
+    def __init__(self, encode: Callable[..., tuple[list[int], int]]):
+        self._encode = encode
+        self._aside: dict = {}
 
-    def __missing__(self, word: str) -> bytes:
-        encoded = self._aside.get(word) or self._encode(word)
+    def __missing__(self, key: str | tuple) -> tuple[bytes, int]:
+        encoded = self._aside.get(key)
+        if encoded is None:
+            ids, rest = self._encode(key)
+            encoded = array("i", ids).tobytes(), rest
         if len(self) >= self.LIMIT:
             self._aside = dict(self)
             self.clear()
-        if len(word) < 64:
-            self[word] = encoded
+        if len(key) < _KEPT:
+            self[key] = encoded
         return encoded
 
 
-@lru_cache(maxsize=16)
-def _words(serialized: bytes, seed: int, variant: int, dropout: float) -> _Words:
-    return _Words(_model(serialized), xxhash.xxh64_intdigest(f"{seed}:{variant}"), dropout)
+def _gaps(key: int, dropout: float) -> Iterator[float]:
+    """Numbers of merges between skipped ones, if each merge is skipped with probability `dropout`."""
+    if dropout <= 0:
+        return repeat(_NEVER)
+    draw = Random(key).random
+    scale = 1 / log1p(-dropout) if dropout < 1 else 0.0
+    return (int(log(1.0 - draw()) * scale) for _ in repeat(None))
+
+
+class _Encoder:
+    """Encodes texts, each occurrence of a word with merges skipped of its own."""
+
+    def __init__(self, model: PieceModel):
+        self._model = model
+        self._whole = _Recent(model.encode_word)
+        self._varied = _Recent(lambda key: model.encode_word(key[0], iter(key[1:])))
+
+    def encode(self, text: str, gaps: Iterator[float]) -> bytes:
+        """Piece ids of a text as bytes of 32-bit ids."""
+        whole, varied = self._whole, self._varied
+        out = []
+        gap = next(gaps)
+        for word in self._model.words(" " + text):
+            encoded, rest = whole[word]
+            if gap < rest:
+                if len(word) < _KEPT:
+                    key = (word,)
+                    while gap < rest:
+                        key += (gap,)
+                        encoded, rest = varied[key]
+                        gap = next(gaps)
+                    gap -= rest
+                else:  # skips many merges, so all of them are drawn in one go
+                    encoded = array("i", self._model.encode_word(word, chain((gap,), gaps))[0]).tobytes()
+                    gap = next(gaps)
+            else:
+                gap -= rest
+            out.append(encoded)
+        return b"".join(out)
+
+
+@lru_cache(maxsize=2)
+def _encoder(serialized: bytes) -> _Encoder:
+    return _Encoder(_model(serialized))
 
 
 def encode_pieces(text: Column, model: bytes, variant: Column | None = None, dropout: float = 0.1, seed: int = 0) -> Column:
     """Piece ids of a whole text as an array of integers.
 
-    `model` is the content of a SentencePiece model file. Texts of different
-    `variant` (a small integer, zero by default) get different segmentations;
-    null counts as zero. With `dropout` 0 the ids are those of the library.
+    `model` is the content of a SentencePiece model file. Each merge of each
+    word is skipped with probability `dropout`, wherever the word occurs. Copies
+    of a text get different segmentations if their `variant` differs (any
+    integer, such as a hash of the document's id; zero by default, and for
+    null). With `dropout` 0 the ids are those of the library.
     A null text gives null, an empty one no ids.
     """
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array, variants: pa.Array) -> pa.Array:
-        find = _model(model).words
+        encoder = _encoder(model)
         values, ends = bytearray(), [0]
         for text, variant in zip(texts, variants.to_pylist()):
             if whole := text.as_py():
-                known = _words(model, seed, variant or 0, dropout)
-                values += b"".join(map(known.__getitem__, find(" " + whole)))
+                key = xxhash.xxh64_intdigest(f"{seed}:{variant or 0}:{whole}")
+                values += encoder.encode(whole, _gaps(key, dropout))
             ends.append(len(values) // 4)
         ids = pa.array(np.frombuffer(values, np.int32))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids, mask=texts.is_null())
 
     # Spark repeats a deterministic function for each function that reads its result, such as decoding.
     once = encode.asNondeterministic()
-    return once(text, (F.lit(0) if variant is None else variant).cast("int"))
+    return once(text, (F.lit(0) if variant is None else variant).cast("long"))
 
 
 def decode_pieces(ids: Column, model: bytes) -> Column:

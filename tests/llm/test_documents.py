@@ -127,8 +127,22 @@ def test_short_and_long_words_merge_alike(pieces):
     model = sentencepiece_dropout.PieceModel(pieces)
     for word in (" retention", "éÉé", "aaaaaaaaaaaaa", " " * 9, "x▁y"):
         parts = list(word.replace(" ", "▁"))
-        for limit in (0, 1 << 30):
-            assert model._merge_short(parts[:], 12345, limit) == model._merge_long(parts[:], 12345, limit)
+        for gaps in ((), (0,), (2, 0, 1), (1, 1, 1, 1)):
+            assert model._merge_short(parts[:], iter(gaps)) == model._merge_long(parts[:], iter(gaps))
+
+
+def test_each_occurrence_of_a_word_is_segmented_on_its_own(spark, pieces):
+    library = sentencepiece.SentencePieceProcessor(model_proto=pieces)
+    whole = len(library.encode("the")) == 1
+    df = spark.range(200).select("id", F.lit(" ".join(["the"] * 50)).alias("text"))
+    encoded = df.select(sentencepiece_dropout.encode_pieces(F.col("text"), pieces, F.col("id")).alias("ids")).collect()
+    assert whole and len({tuple(r.ids) for r in encoded}) == 200
+    # " the" takes three merges, and is left whole only if none of them is skipped or another way leads there.
+    kept = sum(r.ids.count(library.piece_to_id("▁the")) for r in encoded) / (200 * 50)
+    assert 0.7 < kept < 0.9
+    long = spark.createDataFrame([("a" * 5000,)], "text string")
+    ids = sentencepiece_dropout.encode_pieces(F.col("text"), pieces)
+    assert long.select(sentencepiece_dropout.decode_pieces(ids, pieces)).first()[0] == "a" * 5000
 
 
 def test_personal_data_matches_plain_expressions(spark, documents):
