@@ -185,6 +185,16 @@ def test_checksums_and_context_confirm_further_kinds(spark):
     assert rows[1].found == [] and rows[1].text is None
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # The usual examples of account numbers, none of them real.
+    numbers = ("DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947")
+    after = (" Bitte", " 100 EUR", " BIC COBADEFFXXX", " A", "\n7", ".", "")
+    texts = [(f"An {number}{rest}", len(number)) for number in numbers for rest in after]
+    df = spark.createDataFrame(texts, "text string, length int")
+    for row in df.select("text", "length", personal_data.personal_spans(F.col("text")).alias("found")).collect():
+        assert [(s.start, s.end) for s in row.found if s.kind == "iban"] == [(3, 3 + row.length)], row.text
+
+
 def test_mix_reaches_targets(documents):
     weigh = source_mixing.by_rank((5, 2, 1))
     rows = source_mixing.mix_sources(documents, weigh).join(documents.select("doc_id", "source"), "doc_id").collect()
