@@ -2,8 +2,8 @@
 
 Regular expressions propose spans. Checksums confirm those that have one: the
 Luhn check for card numbers, the remainder modulo 97 for bank accounts. What
-has no checksum starts with a lower score, which a telling word shortly before
-the span raises over the threshold, such as "phone" before a bare number.
+has no checksum starts with a lower score, which a telling word near the span,
+on the same line, raises over the threshold, such as "phone" by a bare number.
 
 Kinds: email, ip, card and phone (international, with a leading +) need no
 context. iban, ssn and local_phone are further kinds.
@@ -51,12 +51,12 @@ LOCAL_PHONE = r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{
 
 THRESHOLD = 0.5
 _CONTEXT_SCORE = 0.4
-_CONTEXT_LENGTH = 24
+_CONTEXT_LENGTH = 100
 
 
 @dataclass(frozen=True)
 class Kind:
-    """What proposes a span of one kind, confirms it, and the words before it that speak for it."""
+    """What proposes a span of one kind, confirms it, and the words around it that speak for it."""
 
     name: str
     pattern: str
@@ -100,8 +100,8 @@ KINDS = (
     Kind("card", CARD, 0.9, "", lambda found: passes_luhn(_digits(found))),
     Kind("phone", PHONE, 0.9, "+", lambda found: F.length(_digits(found)).between(10, 15)),
     Kind("iban", IBAN, 0.9, "", passes_mod_97),
-    Kind("ssn", SSN, 0.2, "-", None, r"(?i)(?:\bssn|social security)[^\n]*$"),
-    Kind("local_phone", LOCAL_PHONE, 0.2, "", None, r"(?i)\b(?:phone|tel|telephone|mobile|fax|call)\b[^\n]*$"),
+    Kind("ssn", SSN, 0.2, "-", None, r"\bssn|social security"),
+    Kind("local_phone", LOCAL_PHONE, 0.2, "", None, r"\b(?:phone|tel|telephone|mobile|fax|call)\b"),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -117,7 +117,9 @@ def _spans_of(text: Column, kind: Kind, order: int) -> Column:
         score = F.lit(kind.score)
         if kind.context:
             before = F.substring(text, F.greatest(start - _CONTEXT_LENGTH, F.lit(0)) + 1, F.least(start, F.lit(_CONTEXT_LENGTH)))
-            score = score + F.when(before.rlike(kind.context), _CONTEXT_SCORE).otherwise(0.0)
+            after = F.substring(text, end + 1, F.lit(_CONTEXT_LENGTH))
+            told = before.rlike(rf"(?i)(?:{kind.context})[^\n]*$") | after.rlike(rf"(?i)^[^\n]*(?:{kind.context})")
+            score = score + F.when(told, _CONTEXT_SCORE).otherwise(0.0)
         span = F.struct(
             start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(kind.name).alias("kind"), score.alias("score")
         )

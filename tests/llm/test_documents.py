@@ -176,7 +176,7 @@ def test_personal_data_matches_plain_expressions(spark, documents):
 
 def test_checksums_and_context_confirm_further_kinds(spark):
     # Made-up numbers; the account number is the usual example.
-    text = "GB82 WEST 1234 5698 7654 32, GB83 WEST 1234 5698 7654 32, phone: 212-555-0100. " + "." * 30 + " 212-555-0101"
+    text = "GB82 WEST 1234 5698 7654 32, GB83 WEST 1234 5698 7654 32, phone: 212-555-0100. " + "." * 130 + " 212-555-0101"
     df = spark.createDataFrame([(text,), (None,)], "text string")
     spans = personal_data.personal_spans(F.col("text"))
     rows = df.select(spans.alias("found"), personal_data.redacted(F.col("text"), spans).alias("text")).collect()
@@ -195,6 +195,21 @@ def test_account_numbers_end_where_their_country_says(spark):
         assert [(s.start, s.end) for s in row.found if s.kind == "iban"] == [(3, 3 + row.length)], row.text
 
 
+def test_telling_words_count_on_both_sides(spark):
+    # Made-up numbers.
+    texts = {
+        "My social security number is 078-05-1120.": ["ssn"],
+        "phone: 212-555-0100, 212-555-0101, 212-555-0102": ["local_phone"] * 3,
+        "212-555-0100 (phone)": ["local_phone"],
+        "078-05-1120 is my SSN": ["ssn"],
+        "Order 212-555-0100\nphone": [],
+        "Part 078-05-1120": [],
+    }
+    df = spark.createDataFrame([(text,) for text in texts], "text string")
+    rows = df.select("text", personal_data.personal_spans(F.col("text")).alias("found")).collect()
+    assert {r.text: [s.kind for s in r.found] for r in rows} == texts
+
+
 def test_mix_reaches_targets(documents):
     weigh = source_mixing.by_rank((5, 2, 1))
     rows = source_mixing.mix_sources(documents, weigh).join(documents.select("doc_id", "source"), "doc_id").collect()
