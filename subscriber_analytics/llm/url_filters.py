@@ -61,18 +61,38 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _address(url: Column) -> Column:
-    """An address without scheme and fragment, by which aliases are compared."""
+    """An address without scheme and fragment, by which aliases are compared; null without a host."""
     query = F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)
-    return F.concat(F.lit("://"), host_of(url), path_of(url), F.coalesce(query, F.lit("")))
+    return F.when(host_of(url) != "", F.concat(F.lit("://"), host_of(url), path_of(url), query))
 
 
-def _resolved(target: Column, url: Column) -> Column:
-    """An absolute address for a link found on the page `url`; null for what has no host."""
+def _without_dots(path: Column) -> Column:
+    """A path that starts with a slash, its steps `.` and `..` carried out."""
+
+    def step(done: Column, name: Column) -> Column:
+        up = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(name == "..", up).when(name == ".", done).otherwise(F.concat(done, F.array(name)))
+
+    steps = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step)
+    folder = F.when(path.rlike(r"/\.\.?$"), "/").otherwise("")
+    return F.when(path.contains("/."), F.concat(F.array_join(steps, "/"), folder)).otherwise(path)
+
+
+def _resolved(link: Column, url: Column) -> Column:
+    """An absolute address for a link found on the page `url`; null for what names no page of a host."""
+    target = F.trim(link)
     scheme = F.regexp_extract(url, r"(?s)^(.*?)://", 1)
+    site = F.concat(scheme, F.lit("://"), host_of(url))
+    path = F.regexp_extract(target, r"(?s)^[^?#]*", 0)
+    rest = F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path_of(url), r"(?s)^/(.*/)?", 1))
     return (
-        F.when(target.contains("://"), target)
+        F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
         .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
-        .when(target.startswith("/"), F.concat(scheme, F.lit("://"), host_of(url), target))
+        .when(target.startswith("/"), F.concat(site, _without_dots(path), rest))
+        .when(target.startswith("?"), F.concat(site, path_of(url), target))
+        .when(target.rlike("^(?:$|#|[A-Za-z][A-Za-z0-9+.-]*:)"), None)
+        .otherwise(F.concat(site, _without_dots(F.concat(folder, path)), rest))
     )
 
 
@@ -83,7 +103,7 @@ def _links(url: Column, html: Column) -> Column:
         lambda tag: F.concat(*[F.regexp_extract(tag, _HREF, group) for group in (1, 2, 3)]),
     )
     refresh = F.transform(
-        F.regexp_extract_all(html, F.lit(_REFRESH), F.lit(0)), lambda tag: F.trim(F.regexp_extract(tag, _TARGET, 1))
+        F.regexp_extract_all(html, F.lit(_REFRESH), F.lit(0)), lambda tag: F.regexp_extract(tag, _TARGET, 1)
     )
     return F.transform(F.concat(canonical, refresh), lambda target: _resolved(target, url))
 
@@ -117,7 +137,7 @@ def judge_urls(
         linked = linked.unionByName(
             redirects.select(_address(F.col("source")).alias("left"), _address(F.col("target")).alias("right"))
         )
-    aliases = connected_components(linked)
+    aliases = connected_components(linked.where("left is not null and right is not null"))
     verdict = matching_rule(host_of(F.col("node")), path_of(F.col("node")), rules)["verdict"]
     classes = (
         aliases.withColumn("verdict", verdict)
@@ -137,7 +157,7 @@ def judge_urls(
         )
     )
     addresses = judged.groupBy("address").agg(F.count(F.lit(1)).alias("n")).join(blocked_aliases, "address", "left")
-    # A null url has no address to look up.
+    # A url that is null or has no host has no address to look up.
     with_address = join_per_key(judged.where("address is not null"), addresses, "address", judged.count())
     without = judged.where("address is null").withColumn("by_alias", F.lit(None).cast("boolean"))
     return with_address.unionByName(without).select(

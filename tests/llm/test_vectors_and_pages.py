@@ -82,3 +82,24 @@ def test_rules_and_aliases(spark):
     assert {(r.page_id, r.rule, r.verdict) for r in got} == {(p[0], p[3], p[4]) for p in pages}
     assert {r.host for r in got if r.page_id in (4, 7, 8)} == {"example.net", ""}
     assert url_filters.judge_urls(df.limit(0), rules).count() == 0
+
+
+def test_relative_links_and_reloads(spark):
+    rules = (url_filters.Rule("a.net/", url_filters.BLOCK), url_filters.Rule("b.com/shop/de/", url_filters.BLOCK))
+    reload = "<meta http-equiv='refresh' content='300'>"
+    pages = [
+        (1, "http://a.net/news", reload, "block"),
+        (2, "http://c.com/news", reload, "allow"),
+        (3, None, reload, "allow"),
+        (4, "no host", "<link rel=canonical href='http://a.net/news'>", "allow"),
+        (5, "http://b.com/shop/old?x=/1", "<link rel=canonical href='de/index.html'>", "block"),
+        (6, "http://b.com/en/old", "<link rel=canonical href='../shop/./de/2?a=../b#c'>", "block"),
+        (7, "http://d.com/p", "<meta http-equiv=refresh content='0; url=?id=5'>", "block"),
+        (8, "http://d.com/p?id=5", "<link rel=canonical href='//a.net/p'>", "block"),
+        (9, "http://e.com", "<link rel=canonical href='p'>", "block"),
+        (10, "http://e.com/p", "<link rel=canonical href='http://a.net/e'>", "block"),
+        (11, "http://f.com/", "<link rel=canonical href='about:blank'><link rel=canonical href='#top'>", "allow"),
+    ]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string, verdict string")
+    got = {r.page_id: r.verdict for r in url_filters.judge_urls(df, rules).collect()}
+    assert got == {page[0]: page[3] for page in pages}
