@@ -44,9 +44,12 @@ def _hadamard(rows: np.ndarray) -> np.ndarray:
     return rows
 
 
-def bucket_codes(vectors: np.ndarray, tables: int, seed: int) -> np.ndarray:
-    """The buckets of each vector, four per table, as one row of numbers."""
-    size = 1 << max(1, (vectors.shape[1] - 1).bit_length())
+def bucket_codes(vectors: np.ndarray, longest: int, tables: int, seed: int) -> np.ndarray:
+    """The buckets of each vector, four per table, as one row of numbers.
+
+    Only codes made with the same `longest`, the length of the longest vector of all, can be compared.
+    """
+    size = 1 << max(1, (longest - 1).bit_length())
     padded = np.zeros((len(vectors), size))
     padded[:, : vectors.shape[1]] = vectors
     signs = np.random.default_rng(seed).choice((-1.0, 1.0), (tables, 2, 3, size))
@@ -154,10 +157,12 @@ def linked_vectors(
         )
     )
 
+    longest = distinct.agg(F.max(F.size("vector"))).first()[0] or 1
+
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                codes = bucket_codes(_matrix(batch.column("vector")).astype(np.float64), tables, seed)
+                codes = bucket_codes(_matrix(batch.column("vector")).astype(np.float64), longest, tables, seed)
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(codes))], [*batch.schema.names, "codes"])
 
     id_type, vector_type = (distinct.schema[c].dataType.simpleString() for c in ("node", "vector"))

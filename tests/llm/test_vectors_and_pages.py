@@ -62,6 +62,19 @@ def test_vector_groups_match_all_pairs(vectors, bucket_rows):
     assert sum(r.component_id == expected[r.vec_id][1] for r in got) >= 0.98 * len(rows)
 
 
+def test_vectors_of_different_lengths_meet(spark):
+    short = [float(n) for n in range(1, 9)]
+    rows = spark.createDataFrame([(1, short, "a"), (2, short + [0.0] * 92, "a")], "vec_id long, embedding array<double>, label string")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")
+    try:
+        links = {r.vec_id: r.n_links for r in embedding_dedup.linked_vectors(rows).collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert links == {1: 1, 2: 1}
+
+
 def test_rules_and_aliases(spark):
     rules = [url_filters.Rule(*one) for one in (("net/", "block"), ("example.net/en/", "allow"), ("org/fr/", "allow"))]
     # Made-up pages.
