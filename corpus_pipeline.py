@@ -26,7 +26,7 @@ from subscriber_analytics.sources.tables import table_path
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language (no text or no letter) and fill in missing language labels."""
+    """Drop documents without a language (no text or no letter) and label the others by their text."""
     model = language_id.train_language_model(docs.where(~queries.held_out(F.col("doc_id"))))
     return language_id.drop_unidentified(docs, model)
 

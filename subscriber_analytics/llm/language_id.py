@@ -222,11 +222,11 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The rows whose text has a language, all columns kept; a missing language label is filled in."""
+    """The rows whose text has a language, all columns kept; the language found replaces the label."""
     found = "_language_of_text"
     return (
         docs.withColumn(found, identify_language(F.col(text_col), model)["lang"])
         .where(F.col(found) != UNDETERMINED)
-        .withColumn(lang_col, F.coalesce(lang_col, found))
+        .withColumn(lang_col, F.col(found))
         .select(*docs.columns)
     )

@@ -245,6 +245,16 @@ def test_languages_are_told_apart(spark, data_root):
     assert {tuple(r[0]) for r in odd.select(language_id.identify_language(F.col("text"), model)).collect()} == {("und", 0.0)}
 
 
+def test_wrong_language_labels_are_replaced(spark):
+    schema = "doc_id long, text string, lang string"
+    texts = {"en": "the cat sat on the mat", "ru": "кошка сидит на окне"}
+    labelled = [(n, f"{texts[lang]} {n}", lang) for n, lang in enumerate(["en", "ru"] * 20)]
+    model = language_id.train_language_model(spark.createDataFrame(labelled, schema))
+    docs = spark.createDataFrame([(1, texts["en"], "ru"), (2, texts["ru"], None), (3, texts["ru"], "ru"), (4, "42", "en")], schema)
+    kept = language_id.drop_unidentified(docs, model)
+    assert {(r.doc_id, r.lang) for r in kept.collect()} == {(1, "en"), (2, "ru"), (3, "ru")}
+
+
 def test_empty_tables_give_empty_results(no_documents, tokenizer_file, pieces):
     results = [
         simhash_dedup.near_duplicate_groups(no_documents),
