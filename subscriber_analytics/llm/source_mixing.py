@@ -3,7 +3,7 @@
 Each source gets a share of the mix by its weight, at most a fixed multiple of
 its own size. The mix is divided into equal blocks, and the blocks go to the
 sources by highest quotients (Sainte-Lague), so the quotas are whole numbers
-that add up. A source is dealt into shards of bounded size; each shard gets
+that add up. Blocks shrink where the smallest source would hold only a few. A source is dealt into shards of bounded size; each shard gets
 its part of the quota by the same rounding. In a shard the documents are laid
 end to end in an order drawn from the seed, and the quota takes that many
 blocks from the front, going round again if it exceeds the shard. Documents
@@ -23,6 +23,7 @@ from subscriber_analytics.session import Frames
 
 BLOCK_WORDS = 64
 SHARD_WORDS = 1 << 21
+BLOCKS_AT_LEAST = 8
 
 
 def word_count(text: Column) -> Column:
@@ -36,19 +37,17 @@ def by_rank(weights: Sequence[float]) -> Callable[[list], list[float]]:
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], most: float) -> list[float]:
-    """Shares of the total size by weight, none above `most` times its size; the excess is shared by weight again."""
-    total = float(sum(sizes))
+    """Shares of the total size by weight, none above `most` times its size; the excess is shared by weight again.
+
+    A source is capped if its share exceeds its cap. Taken by rising cap per
+    weight, no later source is capped before an earlier one, so one pass settles all.
+    """
     targets = [0.0] * len(sizes)
-    open_ones = [at for at, weight in enumerate(weights) if weight > 0]
-    while open_ones:
-        left = total - sum(targets[at] for at in range(len(sizes)) if at not in open_ones)
-        weight = sum(weights[at] for at in open_ones)
-        full = [at for at in open_ones if left * weights[at] / weight > most * sizes[at]]
-        for at in open_ones:
-            targets[at] = most * sizes[at] if at in full else left * weights[at] / weight
-        if not full:
-            break
-        open_ones = [at for at in open_ones if at not in full]
+    by_cap = sorted((at for at, weight in enumerate(weights) if weight > 0), key=lambda at: sizes[at] / weights[at])
+    left, weight_left = float(sum(sizes)), float(sum(weights[at] for at in by_cap))
+    for at in by_cap:
+        targets[at] = min(float(most * sizes[at]), left * weights[at] / weight_left)
+        left, weight_left = left - targets[at], weight_left - weights[at]
     return targets
 
 
@@ -110,6 +109,9 @@ def mix_sources(
     sources = sorted(totals, key=lambda source: (source is None, source or ""))
     sizes = [totals[source] for source in sources]
     targets = capped_targets(sizes, weigh(sources), most)
+    # Small enough for the smallest source to hold several blocks.
+    smallest = min((target for target in targets if target > 0), default=0)
+    block_words = max(1, min(block_words, int(smallest / BLOCKS_AT_LEAST)))
     blocks = highest_quotients(targets, round(sum(targets) / block_words))
     recipe = docs.sparkSession.createDataFrame(
         [
@@ -118,7 +120,7 @@ def mix_sources(
         ],
         "of string, source_size long, target double, blocks long, shards long",
     )
-    dealt = sized.join(F.broadcast(recipe), F.col("source").eqNullSafe(F.col("of"))).select(
+    dealt = sized.join(recipe, F.col("source").eqNullSafe(F.col("of"))).select(
         "id",
         "size",
         "of",
@@ -128,27 +130,24 @@ def mix_sources(
         F.xxhash64(F.lit(seed), "id").alias("draw"),
         F.pmod(F.xxhash64("id", F.lit(seed)), "shards").alias("shard"),
     )
-    # A shard holds about `shard_words` words however large its source is.
+    # A shard holds about `shard_words` words however large its source is. Documents without words need none.
+    wordless = dealt.where(F.col("size") == 0)
+    dealt = dealt.where(F.col("size") > 0)
     shard = Window.partitionBy("of", "shard")
     laid_out = shard.orderBy("draw", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
     words = F.col("shard_size")
-    quota = F.least(
-        F.floor(F.col("blocks") * words / F.col("source_size") + 0.5), F.floor(words * most / block_words)
-    ) * F.lit(block_words)
+    blocks_here = F.floor(F.col("blocks") * words / F.col("source_size") + 0.5)
+    quota = F.least(blocks_here * F.lit(block_words), words * F.lit(most))
     rounds = F.floor(F.col("quota") / words)
-    return (
+    taken = (
         dealt.withColumn("shard_size", F.sum("size").over(shard))
         .withColumn("begin", F.coalesce(F.sum("size").over(laid_out), F.lit(0)))
         .withColumn("quota", quota)
         .withColumn("last_round", F.greatest(F.lit(0), F.least("size", F.col("quota") - rounds * words - F.col("begin"))))
-        .select(
-            F.col("id").alias(id_col),
-            "size",
-            "source_size",
-            "target",
-            F.coalesce(rounds * F.col("size") + F.col("last_round"), F.lit(0)).cast("long").alias("taken"),
-        )
+        .withColumn("taken", (rounds * F.col("size") + F.col("last_round")).cast("long"))
     )
+    columns = F.col("id").alias(id_col), "size", "source_size", "target", "taken"
+    return taken.select(*columns).unionByName(wordless.withColumn("taken", F.lit(0).cast("long")).select(*columns))
 
 
 def mixed_documents(docs: DataFrame, weigh: Callable[[list], list[float]], id_col: str = "doc_id", **options) -> DataFrame:

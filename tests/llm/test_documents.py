@@ -231,7 +231,27 @@ def test_quotas_match_seat_by_seat_allocation():
             best = max(range(len(weights)), key=lambda at: (weights[at] / (2 * held[at] + 1), -at))
             held[best] += 1
         assert source_mixing.highest_quotients(weights, seats) == held
+
+
+def test_targets_stop_at_their_caps():
     assert source_mixing.capped_targets([10, 100], [9.0, 1.0], 3) == [30.0, 80.0]
+    assert source_mixing.capped_targets([0, 0], [1.0, 0.0], 3) == [0.0, 0.0]
+    sizes = [1 + n * 7919 % 1000 for n in range(100_000)]
+    weights = source_mixing.by_rank((5, 2, 1))(sizes)
+    targets = source_mixing.capped_targets(sizes, weights, 3)
+    assert sum(targets) == pytest.approx(sum(sizes))
+    assert all(target <= 3 * size for target, size in zip(targets, sizes))
+    levels = [target / weight for target, weight in zip(targets, weights)]
+    free = [level for level, target, size in zip(levels, targets, sizes) if target < 3 * size]
+    assert min(free) == pytest.approx(max(free)) == pytest.approx(max(levels))
+
+
+def test_small_and_wordless_sources_reach_their_targets(spark):
+    texts = [("large", "word " * 50)] * 40 + [("small", "word " * 5)] * 4 + [("tiny", "one"), ("none", None), ("none", " ")]
+    docs = spark.createDataFrame([(n, *row) for n, row in enumerate(texts)], "doc_id long, source string, text string")
+    rows = source_mixing.mix_sources(docs, lambda sources: [9.0 if s != "large" else 1.0 for s in sources]).join(docs, "doc_id")
+    taken = {r.source: (r.target, r.taken) for r in rows.groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()}
+    assert taken == {"large": (1958.0, 1958), "small": (60.0, 60), "tiny": (3.0, 3), "none": (0.0, 0)}
 
 
 def test_languages_are_told_apart(spark, data_root):
