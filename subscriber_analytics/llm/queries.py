@@ -1,7 +1,7 @@
 """The training-data jobs over a folder of tables, each as job(spark, tables_dir) -> DataFrame.
 
-The tables are `documents` (doc_id, text, lang, source), `embeddings`
-(vec_id, embedding, label) and `pages` (page_id, url, html). Tokenizer files
+The tables are `documents` (doc_id, text, lang, source), `benchmark` (item_id,
+text), `embeddings` (vec_id, embedding, label) and `pages` (page_id, url, html). Tokenizer files
 are taken from the folder named by the environment variable TOKENIZER_DIR.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_analytics.llm import (
+    decontamination,
     embedding_dedup,
     language_id,
     personal_data,
@@ -139,3 +140,17 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints over four-word shingles differ in at most four bits."""
     return simhash_dedup.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document stem from benchmark items, and a checksum of the items' ids."""
+    found = decontamination.find_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    ids = F.array_sort(F.transform("items", lambda item: item.cast("string")))
+    return found.select(
+        "doc_id",
+        F.col("n_words").cast("long").alias("n_words"),
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
