@@ -30,6 +30,7 @@ WINDOW_WORDS = 10
 SEQUENCE_WORDS = 8
 _BITMAP_BITS = 24
 _BLOCK_BYTES = 1 << 18
+_ROWS_TOGETHER = 1000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = np.cumprod(np.full(1 << 12, _FACTOR))
 
@@ -197,7 +198,7 @@ def find_passages(
             return (bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in (whole.slice(at, _ROWS_TOGETHER) for whole in batches for at in range(0, whole.num_rows, _ROWS_TOGETHER)):
             sizes, prints = _fingerprints(batch.column("text").to_pylist(), short_sizes, keep)
             rows = pa.array(np.arange(row, row + len(sizes)))
             row += len(sizes)
