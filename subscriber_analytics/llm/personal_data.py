@@ -7,10 +7,14 @@ on the same line, raises over the threshold, such as "phone" by a bare number.
 
 Kinds: email, ip, card and phone (international, with a leading +) need no
 context. iban, ssn and local_phone are further kinds.
+
+Spans are folded in blocks of bounded size, each over its own part of the text,
+so the time for a text with very many spans grows with its length.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -52,6 +56,7 @@ LOCAL_PHONE = r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{
 THRESHOLD = 0.5
 _CONTEXT_SCORE = 0.4
 _CONTEXT_LENGTH = 100
+_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -106,31 +111,69 @@ KINDS = (
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, where the value is computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _by_block(items: Column, start: Column, advance: Callable, work: Callable) -> Column:
+    """The results of `work(block, start)` over blocks of `items`, where `advance(start, item)` leads to the next start."""
+
+    def over(all_items: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.greatest(F.size(all_items) - 1, F.lit(0)) / _BLOCK).cast("int"))
+        return F.transform(numbers, lambda number: F.slice(all_items, number * _BLOCK + 1, F.lit(_BLOCK)))
+
+    def follow(starts: Column, block: Column) -> Column:
+        return F.concat(starts, F.array(F.aggregate(block, F.element_at(starts, -1), advance)))
+
+    def apply(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.array(start), follow)
+        return F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(blocks)), work)
+
+    return _once(_once(items, over), apply)
+
+
 def _spans_of(text: Column, kind: Kind, order: int) -> Column:
     """All confirmed spans of one kind, as structs of start, order, end, kind and score."""
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     between = F.split(text, kind.pattern, -1)
+    nothing = F.array().cast("array<struct<start:int,order:int,end:int,kind:string,score:double>>")
 
-    def place(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["before"])
-        end = start + F.length(pair["found"])
-        score = F.lit(kind.score)
-        if kind.context:
-            before = F.substring(text, F.greatest(start - _CONTEXT_LENGTH, F.lit(0)) + 1, F.least(start, F.lit(_CONTEXT_LENGTH)))
-            after = F.substring(text, end + 1, F.lit(_CONTEXT_LENGTH))
-            told = before.rlike(rf"(?i)(?:{kind.context})[^\n]*$") | after.rlike(rf"(?i)^[^\n]*(?:{kind.context})")
-            score = score + F.when(told, _CONTEXT_SCORE).otherwise(0.0)
-        span = F.struct(
-            start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(kind.name).alias("kind"), score.alias("score")
-        )
-        fits = score >= THRESHOLD
-        if kind.confirm is not None:
-            fits = fits & kind.confirm(pair["found"])
-        return F.struct(end.alias("at"), F.when(fits, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+    def advance(at: Column, pair: Column) -> Column:
+        return at + F.length(pair["before"]) + F.length(pair["found"])
+
+    def spans_in(block: Column, begin: Column) -> Column:
+        """The spans of a block that begins at `begin`, with telling words looked up in the text around the block."""
+        around = F.greatest(begin - _CONTEXT_LENGTH, F.lit(0))
+
+        def fold(near: Column) -> Column:
+            def place(state: Column, pair: Column) -> Column:
+                start = state["at"] + F.length(pair["before"])
+                end = start + F.length(pair["found"])
+                score = F.lit(kind.score)
+                if kind.context:
+                    first = F.greatest(start - _CONTEXT_LENGTH, F.lit(0))
+                    before = F.substring(near, first - around + 1, start - first)
+                    after = F.substring(near, end - around + 1, F.lit(_CONTEXT_LENGTH))
+                    told = before.rlike(rf"(?i)(?:{kind.context})[^\n]*$") | after.rlike(rf"(?i)^[^\n]*(?:{kind.context})")
+                    score = score + F.when(told, _CONTEXT_SCORE).otherwise(0.0)
+                span = F.struct(
+                    start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(kind.name).alias("kind"), score.alias("score")
+                )
+                fits = score >= THRESHOLD
+                if kind.confirm is not None:
+                    fits = fits & kind.confirm(pair["found"])
+                return F.struct(end.alias("at"), F.when(fits, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+
+            return F.aggregate(block, F.struct(begin.alias("at"), nothing.alias("spans")), place, lambda state: state["spans"])
+
+        if not kind.context:
+            return fold(text)
+        length = F.aggregate(block, begin, advance) - around + _CONTEXT_LENGTH
+        return _once(F.substring(text, around + 1, length), fold)
 
-    nothing = F.array().cast("array<struct<start:int,order:int,end:int,kind:string,score:double>>")
     pairs = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("before"), found.alias("found"))
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), place, lambda state: state["spans"])
+    spans = F.flatten(_by_block(pairs, F.lit(0), advance, spans_in))
     # Cheap tests keep texts without such a span from being cut up.
     worth = text.rlike(kind.pattern) if not kind.hint else text.contains(kind.hint) & text.rlike(kind.pattern)
     return F.when(worth, spans).otherwise(nothing)
@@ -155,19 +198,28 @@ def span_list(spans: Column) -> Column:
 def redacted(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; overlapping spans are replaced as one."""
 
-    def replace(state: Column, span: Column) -> Column:
-        kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        begun = F.concat(state["text"], kept, F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= state["at"], begun).otherwise(state["text"]).alias("text"),
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    rest = F.aggregate(
-        spans, start, replace, lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text)))
-    )
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    def advance(at: Column, span: Column) -> Column:
+        return F.greatest(at, span["end"])
+
+    def replaced(block: Column, begin: Column) -> Column:
+        """The text from `begin` to the end of the block's spans."""
+
+        def fold(part: Column) -> Column:
+            def replace(state: Column, span: Column) -> Column:
+                kept = F.substring(part, state["at"] - begin + 1, span["start"] - state["at"])
+                begun = F.concat(state["text"], kept, F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+                return F.struct(
+                    advance(state["at"], span).alias("at"),
+                    F.when(span["start"] >= state["at"], begun).otherwise(state["text"]).alias("text"),
+                )
+
+            return F.aggregate(block, F.struct(begin.alias("at"), F.lit("").alias("text")), replace, lambda state: state["text"])
+
+        return _once(F.substring(text, begin + 1, F.aggregate(block, begin, advance) - begin), fold)
+
+    end = F.array_max(F.transform(spans, lambda span: span["end"]))
+    parts = F.array_join(_by_block(spans, F.lit(0), advance, replaced), "")
+    return F.when(F.size(spans) > 0, F.concat(parts, F.substring(text, end + 1, F.length(text)))).otherwise(text)
 
 
 def redact_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -18,8 +18,10 @@ from subscriber_analytics.operators.components import connected_components, join
 from subscriber_analytics.session import Frames
 
 ALLOW, BLOCK = "allow", "block"
-_LINK = r"(?is)<link\s[^>]*?rel\s*=\s*[\"']?canonical\b[^>]*>"
-_REFRESH = r"(?is)<meta\s[^>]*?http-equiv\s*=\s*[\"']?refresh\b[^>]*>"
+# A tag ends before the next one at the latest. What a possessive or atomic part (*+, ?>) has matched is
+# not tried anew, so pages full of unclosed tags are read once.
+_LINK = r"(?is)<link\s(?>[^<>]*?\brel\s*+=\s*+[\"']?canonical\b)[^<>]*+>"
+_REFRESH = r"(?is)<meta\s(?>[^<>]*?\bhttp-equiv\s*+=\s*+[\"']?refresh\b)[^<>]*+>"
 _HREF = r"(?is)\shref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))"
 _TARGET = r"(?is)\burl\s*=\s*[\"']?([^\"'>]+)"
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -210,6 +211,20 @@ def test_telling_words_count_on_both_sides(spark):
     assert {r.text: [s.kind for s in r.found] for r in rows} == texts
 
 
+def test_very_many_spans_in_one_text(spark):
+    # Made-up addresses and numbers.
+    lines = [f"u{n}@example.org, 078-05-{1000 + n % 9000} ssn ü" for n in range(50_000)]
+    df = spark.createDataFrame([("\n".join(lines),), ("\n".join(lines[:700]),), (lines[0],)], "text string")
+    df = df.withColumn("found", personal_data.personal_spans(F.col("text")))
+    begin = time.monotonic()
+    for row in df.withColumn("redacted", personal_data.redacted(F.col("text"), F.col("found"))).collect():
+        n = row.text.count("\n") + 1
+        assert row.redacted == "\n".join(["<EMAIL>, <SSN> ssn ü"] * n)
+        found = [row.text[s.start : s.end] for s in row.found]
+        assert found == [part for line in lines[:n] for part in line.removesuffix(" ssn ü").split(", ")]
+    assert time.monotonic() - begin < 60
+
+
 def test_mix_reaches_targets(documents):
     weigh = source_mixing.by_rank((5, 2, 1))
     rows = source_mixing.mix_sources(documents, weigh).join(documents.select("doc_id", "source"), "doc_id").collect()

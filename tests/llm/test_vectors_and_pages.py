@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -116,3 +118,16 @@ def test_relative_links_and_reloads(spark):
     df = spark.createDataFrame(pages, "page_id long, url string, html string, verdict string")
     got = {r.page_id: r.verdict for r in url_filters.judge_urls(df, rules).collect()}
     assert got == {page[0]: page[3] for page in pages}
+
+
+def test_pages_full_of_unclosed_tags(spark):
+    pages = {
+        "<link a " * 120_000: "allow",
+        "<link " + "rel=canonical " * 70_000: "allow",
+        "<meta http-equiv=refresh content=" * 30_000 + "'0;url=http://a.net/'>": "block",
+    }
+    rows = [(n, f"http://b.com/{n}", html) for n, html in enumerate(pages)]
+    begin = time.monotonic()
+    judged = url_filters.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), [url_filters.Rule("net/", "block")])
+    assert [row.verdict for row in judged.orderBy("page_id").collect()] == list(pages.values())
+    assert time.monotonic() - begin < 60
