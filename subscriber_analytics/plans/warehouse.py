@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from subscriber_analytics.operators.cleaning import CLEAN_COLUMNS, accepted_users, classify_users, rejected_users
 from subscriber_analytics.operators.ordering import SOURCE_ORDER, assign_consecutive_ids
 from subscriber_analytics.schemas import USERS_TABLE, USERS_TABLE_COLUMNS
+from subscriber_analytics.session import reliable_checkpoint
 from subscriber_analytics.sinks.catalog import append_table, ensure_namespace, ensure_table, refresh_table
 
 USERS_TABLE_NAME = "users_csv"
@@ -194,57 +195,69 @@ def build_warehouse(
 EXPORT_ORDER = ("file_name", "line_no")
 
 
-def _classified_exports(lines: DataFrame) -> DataFrame:
-    """Every export record with its reject reason: the scan status, else the cleaning rule."""
-    from subscriber_analytics.sources.csv_text import OK, scan_csv_text
+def _classified_exports(records: DataFrame) -> DataFrame:
+    """Scanned export records with their typed columns and reject reason: the scan status, else the cleaning rule."""
+    from subscriber_analytics.sources.csv_text import OK, only_well_formed
 
-    scanned = scan_csv_text(lines)
-    classified = classify_users(scanned, keep=(*EXPORT_ORDER, "status"))
-    return classified.withColumn(
-        "reason", F.when(F.col("status") != F.lit(OK), F.col("status")).otherwise(F.col("reason"))
-    )
+    classified = classify_users(only_well_formed(records), keep=(*EXPORT_ORDER, "status", "record"))
+    reason = F.when(F.col("status") != F.lit(OK), F.col("status")).otherwise(F.col("reason"))
+    return classified.select(*EXPORT_ORDER, "record", *CLEAN_COLUMNS, reason.alias("reason"))
+
+
+def _export_users(classified: DataFrame) -> DataFrame:
+    accepted = classified.where(F.col("reason").isNull()).select(*EXPORT_ORDER, *CLEAN_COLUMNS)
+    return assign_consecutive_ids(accepted, EXPORT_ORDER, "id").select(*USERS_TABLE_COLUMNS)
 
 
 def csv_export_users(lines: DataFrame) -> DataFrame:
     """users_csv as loaded from CSV export lines: ids in (file_name, line_no) order."""
-    accepted = _classified_exports(lines).where(F.col("reason").isNull()).select(*EXPORT_ORDER, *CLEAN_COLUMNS)
-    return assign_consecutive_ids(accepted, EXPORT_ORDER, "id").select(*USERS_TABLE_COLUMNS)
+    from subscriber_analytics.sources.csv_text import scan_csv_records
+
+    return _export_users(_classified_exports(scan_csv_records(lines)))
 
 
-def ingest_csv_exports(
-    lines: DataFrame,
+def load_csv_records(
+    records: DataFrame,
     database: str,
     table: str = USERS_TABLE_NAME,
     quarantine: str = "users_csv_export_rejects",
     database_location: str | None = None,
 ) -> LoadAudit:
-    """Reload `database.table` from CSV export lines; rejects go to a quarantine table.
+    """Reload `database.table` from records scanned by `scan_csv_records`; rejects go to a quarantine table.
 
     Records of a file whose header lacks a user column are rejected as
     `missing_column`, records with the wrong field count as
-    `malformed_row`. Nothing accepted keeps the old rows.
+    `malformed_row`. The quarantine keeps each rejected record as it stands
+    in its file. Ids follow (file_name, line_no). Nothing accepted keeps the
+    old rows. Records are parsed once.
     """
-    spark = lines.sparkSession
+    spark = records.sparkSession
     ensure_namespace(spark, database, database_location)
     target = f"{database}.{table}"
     ensure_table(spark, target, USERS_TABLE)
     observed = Observation("csv_export_load")
-    classified = _classified_exports(lines).observe(
+    counted = _classified_exports(records).observe(
         observed,
         F.count(F.lit(1)).alias("extracted"),
         F.count_if(F.col("reason").isNull()).alias("accepted"),
     )
-    rejects = rejected_users(classified).select("file_name", "line_no", "reason", "raw_line")
+    classified = reliable_checkpoint(counted)
+    rejects = classified.where(F.col("reason").isNotNull()).select(*EXPORT_ORDER, "reason", F.col("record").alias("raw_line"))
     rejects.write.format("parquet").mode("overwrite").saveAsTable(f"{database}.{quarantine}")
-    metrics = observed.get
-    extracted, accepted = int(metrics["extracted"]), int(metrics["accepted"])
-    rows = csv_export_users(lines) if accepted > 0 else spark.createDataFrame([], USERS_TABLE)
-    loaded = refresh_table(rows, target, on_empty="keep", rows=accepted)
+    extracted, accepted = int(observed.get["extracted"]), int(observed.get["accepted"])
+    loaded = refresh_table(_export_users(classified), target, on_empty="keep", rows=accepted)
     audit = LoadAudit(extracted, accepted, extracted - accepted, loaded)
     audit.record(spark, database, "csv_exports")
     return audit
 
 
+def ingest_csv_exports(lines: DataFrame, database: str, **options) -> LoadAudit:
+    """Reload the users table from CSV export lines; see `load_csv_records`."""
+    from subscriber_analytics.sources.csv_text import scan_csv_records
+
+    return load_csv_records(scan_csv_records(lines), database, **options)
+
+
 def quarantine_rejects(raw: DataFrame, database: str, table: str = QUARANTINE_TABLE_NAME) -> DataFrame:
     """Write the rejected raw rows, with reason and raw text, to a quarantine table; return it."""
     spark = raw.sparkSession
@@ -266,7 +279,6 @@ def append_posted_users(
     table's new files, so the returned ids are exactly the stored ones.
     """
     from subscriber_analytics.operators import api_users
-    from subscriber_analytics.session import reliable_checkpoint
 
     spark = requests.sparkSession
     target = f"{database}.{table}"
