@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+BATCH_COLUMN = "batch"
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -87,6 +90,26 @@ def append_table(df: DataFrame, name: str) -> None:
         df.write.format("parquet").saveAsTable(name)
 
 
+def put_batch(df: DataFrame, name: str, batch: str) -> None:
+    """Make `df` the batch `batch` of table `name`, which is partitioned by batch and created if absent.
+
+    Put again, as after a stop, the rows replace those of the same batch; all
+    other rows stay as they are, whoever wrote them. Columns align by name,
+    and those that `df` lacks become null.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        df.withColumn(BATCH_COLUMN, F.lit(batch)).write.format("parquet").partitionBy(BATCH_COLUMN).saveAsTable(name)
+        return
+    table = spark.table(name)
+    if BATCH_COLUMN not in table.columns:
+        raise ValueError(f"{name} is not partitioned by {BATCH_COLUMN}")
+    columns = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema]
+    rows = df.select(*[column for f, column in zip(table.schema, columns) if f.name != BATCH_COLUMN])
+    label = batch.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"INSERT OVERWRITE TABLE {_quote(name)} PARTITION ({BATCH_COLUMN} = '{label}') SELECT * FROM {{rows}}", rows=rows)
+
+
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a whole catalog table."""
     return spark.table(name)

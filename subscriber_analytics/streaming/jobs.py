@@ -11,6 +11,7 @@ than appends to, so no batch is ever counted twice.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ from subscriber_analytics.functions import business_date
 from subscriber_analytics.operators import api_users, reports
 from subscriber_analytics.operators.cleaning import CLEAN_COLUMNS, accepted_users, classify_users, rejected_users
 from subscriber_analytics.operators.ordering import SOURCE_ORDER
+from subscriber_analytics.session import Frames
+from subscriber_analytics.sinks.catalog import BATCH_COLUMN as TABLE_BATCH
+from subscriber_analytics.sinks.catalog import put_batch
 
 BATCH_COLUMN = "batch_id"
 
@@ -218,35 +222,30 @@ def subscription_summary_from_firsts(spark: SparkSession, firsts_path: str) -> D
 
 
 def start_append_users(
-    stream: DataFrame, first_id: int, appended_path: str, refused_path: str, checkpoint: str,
-    available_now: bool = True, wait: bool = True,
+    stream: DataFrame, table: str, refused_table: str, checkpoint: str, available_now: bool = True, wait: bool = True
 ) -> StreamingQuery:
-    """Append accepted requests with consecutive ids, continuing from earlier batches.
+    """Append the users of accepted requests to `table`; refused requests go to `refused_table` with their reason.
 
-    A batch's ids start after the largest id earlier batches handed out (or
-    at `first_id`). Each batch records its last id in a small progress
-    folder, one row per batch, so finding the next id never rescans the
-    appended users. A re-run of a batch rewrites its own partitions, so a
-    restart never appends a request twice.
+    Other jobs may write to both tables (see `sinks.catalog.put_batch`). Ids
+    continue from the largest in the table. Each micro-batch is a batch of
+    the tables, named after the checkpoint, which numbers them. One that runs
+    again after a stop replaces what it wrote, so no request is appended
+    twice, and never touches other rows.
     """
-    progress_path = appended_path.rstrip("/") + "_progress"
+    name = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = earlier_batches(spark, progress_path, batch_id)
-        top = earlier.agg(F.max("last_id")).first()[0] if earlier is not None else None
-        start = first_id if top is None else top + 1
-        parsed = api_users.parse_requests(batch).cache()
-        try:
-            appended = api_users.appended_users(batch, start)
-            write_batch(appended, appended_path, batch_id)
-            accepted = parsed.where(F.col("reason").isNull()).count()
-            write_batch(parsed.where(F.col("reason").isNotNull()).select("request_id", "reason"), refused_path, batch_id)
-            last = spark.createDataFrame([(start + accepted - 1,)], "last_id bigint") if accepted else None
-            if last is not None:
-                write_batch(last, progress_path, batch_id)
-        finally:
-            parsed.unpersist()
+        label = f"{name}-{batch_id}"
+        frames = Frames(spark)
+        parsed = frames.keep(api_users.parse_requests(batch))
+        refused = parsed.where(F.col("reason").isNotNull())
+        put_batch(refused.select("request_id", "received_at", "body", "reason"), refused_table, label)
+        start = 1
+        if spark.catalog.tableExists(table):
+            start = api_users.next_user_id(spark.table(table).where(F.col(TABLE_BATCH) != label))
+        put_batch(api_users.users_of_requests(parsed, start), table, label)
+        frames.drop(parsed)
 
     query = _writer(stream, checkpoint, available_now).foreachBatch(process).start()
     return _run(query, wait)

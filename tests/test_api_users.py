@@ -151,3 +151,19 @@ def test_text_after_a_json_value_is_invalid(spark):
     }
     requests = spark.createDataFrame([(body,) for body in bodies], "body string")
     assert {r.body: r.reason for r in api_users.parse_requests(requests).collect()} == bodies
+
+
+def test_user_directory_joins_both_sides(spark):
+    # Made-up users.
+    at = [dt.datetime(2025, 1, day) for day in (1, 2, 3)]
+    users = [(1, "a@x.test", "Free"), (2, "a@x.test", None), (3, "b@x.test", "Basic"), (4, "", "Free"), (5, None, "Free")]
+    registered = [(1, " A@X.test", at[1]), (2, "a@x.test\t", None), (3, "c@x.test", None), (4, " ", at[0]), (5, None, at[0]), (6, "A@x.test", at[2])]
+    found = api_users.user_directory(
+        spark.createDataFrame(users, "id long, email string, subscription_type string"),
+        spark.createDataFrame(registered, "id long, email string, created_at timestamp_ntz"),
+    )
+    assert sorted(map(tuple, found.collect())) == [
+        ("a@x.test", 2, 3, at[1], None),
+        ("b@x.test", 1, 0, None, "Basic"),
+        ("c@x.test", 0, 1, None, None),
+    ]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from subscriber_analytics.operators import cleaning, dashboard, reports
 from subscriber_analytics.plans.warehouse import users_rows
+from subscriber_analytics.sinks.catalog import put_batch
 from subscriber_analytics.sources.tables import raw_users
 from subscriber_analytics.streaming import jobs, sources
 
@@ -115,17 +116,30 @@ def test_append_users_stream_equals_batch(spark, sf001, scratch_dir):
         requests.where(F.date_format("received_at", "yyyy-MM") == m).coalesce(1).write.parquet(out)
         staged.append(glob.glob(os.path.join(out, "*.parquet"))[0])
     landing = os.path.join(scratch_dir, "landing")
-    appended, refused = os.path.join(scratch_dir, "appended"), os.path.join(scratch_dir, "refused")
+    db = f"api_stream_{os.getpid()}"
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {db}")
+    table, refused = f"{db}.app_users", f"{db}.refused"
+    known = read_table(spark, sf001, "app_users").withColumn("request_id", F.lit(None).cast("long"))
+    put_batch(known, table, "initial")
+    checkpoint = os.path.join(scratch_dir, "ckpt")
     half = len(staged) // 2
     for first, stop in ((0, half), (half, len(staged))):
         _release(staged, landing, first, stop)
-        jobs.start_append_users(sources.posted_requests(spark, landing), first_id, appended, refused,
-                                os.path.join(scratch_dir, "ckpt"))
-    got = sorted(tuple(r) for r in jobs.read_batches(spark, appended).collect())
+        if first:
+            # As a stop after the last batch was written and before it was noted leaves it: the batch runs again.
+            commits = os.path.join(checkpoint, "commits")
+            last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+            for name in (last, f".{last}.crc"):
+                os.rename(os.path.join(commits, name), os.path.join(scratch_dir, f"taken-back{name}"))
+        jobs.start_append_users(sources.posted_requests(spark, landing), table, refused, checkpoint)
+    columns = ("id", "request_id", "name", "email", "age", "created_at")
+    users = spark.table(table)
+    got = sorted(tuple(r) for r in users.where("request_id IS NOT NULL").select(*columns).collect())
     want = sorted(tuple(r) for r in api_users.appended_users(requests, first_id).collect())
     assert got == want
-    refused_rows = jobs.read_batches(spark, refused).count()
-    assert refused_rows == api_users.invalid_user_requests(requests).count()
+    earlier = users.where("request_id IS NULL").select(*known.columns)
+    assert earlier.exceptAll(known).count() == known.exceptAll(earlier).count() == 0
+    assert spark.table(refused).count() == api_users.invalid_user_requests(requests).count()
 
 
 def test_signup_windows_count_late_files(spark, scratch_dir):
