@@ -18,7 +18,7 @@ from subscriber_analytics.operators.cleaning import accepted_users, classify_use
 from subscriber_analytics.operators.history import keep_last, merge_latest, user_changes
 from subscriber_analytics.operators.ordering import SOURCE_ORDER
 from subscriber_analytics.schemas import CLEAN_USER_COLUMNS
-from subscriber_analytics.sinks.catalog import append_table, ensure_namespace, ensure_table, refresh_table
+from subscriber_analytics.sinks.catalog import append_table, ensure_namespace, ensure_refreshed_table, ensure_table, refresh_table
 
 MERGED_TABLE = "users_by_email"
 LEDGER_TABLE = "merged_user_files"
@@ -70,7 +70,7 @@ def upsert_users_by_email(
     spark = raw.sparkSession
     ensure_namespace(spark, database, database_location)
     target, ledger_name, quarantine_name = (f"{database}.{n}" for n in (table, ledger, quarantine))
-    ensure_table(spark, target, MERGED_SCHEMA)
+    ensure_refreshed_table(spark, target, MERGED_SCHEMA)
     ensure_table(spark, ledger_name, LEDGER_SCHEMA)
     ensure_table(spark, quarantine_name, QUARANTINE_SCHEMA)
 

@@ -2,7 +2,7 @@
 
 The load extracts raw rows, normalises every field, sets rejects aside in
 a quarantine table, numbers accepted rows in source order and replaces the
-table through a staged swap. It never dedupes.
+table in one step. It never dedupes.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from subscriber_analytics.operators.cleaning import CLEAN_COLUMNS, accepted_user
 from subscriber_analytics.operators.ordering import SOURCE_ORDER, assign_consecutive_ids
 from subscriber_analytics.schemas import USERS_TABLE, USERS_TABLE_COLUMNS
 from subscriber_analytics.session import reliable_checkpoint
-from subscriber_analytics.sinks.catalog import append_table, ensure_namespace, ensure_table, refresh_table
+from subscriber_analytics.sinks.catalog import append_table, ensure_namespace, ensure_refreshed_table, refresh_table
 
 USERS_TABLE_NAME = "users_csv"
 QUARANTINE_TABLE_NAME = "users_csv_rejects"
@@ -96,7 +96,7 @@ def ingest_users(
     spark = raw.sparkSession
     ensure_namespace(spark, database, database_location)
     target = f"{database}.{table}"
-    ensure_table(spark, target, USERS_TABLE)
+    ensure_refreshed_table(spark, target, USERS_TABLE)
 
     classified = classify_users(raw, keep=SOURCE_ORDER)
     observed = Observation("users_load")
@@ -234,7 +234,7 @@ def load_csv_records(
     spark = records.sparkSession
     ensure_namespace(spark, database, database_location)
     target = f"{database}.{table}"
-    ensure_table(spark, target, USERS_TABLE)
+    ensure_refreshed_table(spark, target, USERS_TABLE)
     observed = Observation("csv_export_load")
     counted = _classified_exports(records).observe(
         observed,

@@ -1,12 +1,16 @@
-"""Catalog tables: namespaces, safe full refresh and publishing."""
+"""Catalog tables: namespaces, replacement without a gap, publishing and appending."""
 
 from __future__ import annotations
 
+import re
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch"
+KEPT_SNAPSHOTS = 3
 
 
 def _quote(name: str) -> str:
@@ -21,63 +25,92 @@ def ensure_namespace(spark: SparkSession, name: str, location: str | None = None
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(name)}{clause}")
 
 
-def recover_table(spark: SparkSession, name: str) -> None:
-    """Finish a swap that stopped halfway: bring the previous rows back if the table itself is missing."""
-    previous = f"{name}__previous"
-    if not spark.catalog.tableExists(name) and spark.catalog.tableExists(previous):
-        spark.sql(f"ALTER TABLE {_quote(previous)} RENAME TO {_quote(name)}")
+def ensure_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
+    """Create an empty Parquet table with this schema, to append to, if it is absent."""
+    if not spark.catalog.tableExists(name):
+        spark.createDataFrame([], schema).write.format("parquet").saveAsTable(name)
 
 
-def ensure_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
-    """Create an empty Parquet table with this schema if it is absent, after recovering a stopped swap."""
-    recover_table(spark, name)
+# ---- tables that are replaced as a whole ------------------------------------------
+#
+# Such a table is a view over its latest snapshot, a table of its own that never
+# changes. New rows become visible when the view is switched, in one step.
+
+
+def _snapshots(spark: SparkSession, name: str) -> list[str]:
+    """The complete snapshots of a table, oldest first."""
+    namespace, _, table = name.rpartition(".")
+    place = f" IN {_quote(namespace)}" if namespace else ""
+    found = (row.tableName for row in spark.sql(f"SHOW TABLES{place}").collect())
+    own = sorted(one for one in found if re.fullmatch(re.escape(table.lower()) + r"__[0-9]{20}", one.lower()))
+    return [f"{namespace}.{one}" if namespace else one for one in own]
+
+
+def _is_view(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.getTable(name).tableType == "VIEW"
+
+
+def _show(spark: SparkSession, name: str, snapshot: str) -> None:
+    """Let `name` show the rows of a snapshot from now on."""
+    if spark.catalog.tableExists(name) and not _is_view(spark, name):
+        # A table from before it was kept in snapshots becomes the oldest of them.
+        spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(f'{name}__{0:020d}')}")
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT * FROM {_quote(snapshot)}")
+
+
+def _take_snapshot(df: DataFrame, name: str) -> str:
+    snapshot = f"{name}__{time.time_ns():020d}"
+    df.write.format("parquet").saveAsTable(snapshot)
+    return snapshot
+
+
+def _replace(df: DataFrame, name: str, snapshot: str | None = None) -> None:
+    spark = df.sparkSession
+    _show(spark, name, snapshot or _take_snapshot(df, name))
+    for old in _snapshots(spark, name)[:-KEPT_SNAPSHOTS]:
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(old)}")
+
+
+def ensure_refreshed_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
+    """Create an empty table, to be replaced by `refresh_table`, if it is absent."""
     if spark.catalog.tableExists(name):
         return
-    spark.createDataFrame([], schema).write.format("parquet").saveAsTable(name)
+    earlier = _snapshots(spark, name)
+    _show(spark, name, earlier[-1] if earlier else _take_snapshot(spark.createDataFrame([], schema), name))
 
 
 def refresh_table(df: DataFrame, name: str, on_empty: str = "keep", rows: int | None = None) -> int:
-    """Replace every row of table `name` with `df`, keeping the old rows on failure.
-
-    The new rows are written to a staging table first; only a complete
-    staging table is swapped in by renames, so a failed write leaves the
-    live table untouched, and a stop between the renames is mended by the
-    next run. With `on_empty='keep'` an empty input keeps the
-    old rows; with `'clear'` it empties the table. Columns are aligned to
-    the existing table by name. Returns the number of rows now loaded.
-    `rows`, when the caller already knows it, spares counting the input.
+    """Replace every row of table `name` with `df`; readers see the old rows until all new ones are written.
+
+    A write that fails or stops leaves the old rows. The table is there at
+    any time, and queries that began before a refresh finish on the rows they
+    began with, through KEPT_SNAPSHOTS - 1 further refreshes. With
+    `on_empty='keep'` an empty input keeps the old rows; with `'clear'` it
+    empties the table. Columns are aligned to the existing table by name.
+    Returns the number of rows now loaded. `rows`, when the caller already
+    knows it, spares counting the input.
     """
     if on_empty not in ("keep", "clear"):
         raise ValueError("on_empty must be 'keep' or 'clear'")
     spark = df.sparkSession
-    recover_table(spark, name)
-    if spark.catalog.tableExists(name):
-        existing = [f.name for f in spark.table(name).schema.fields]
-        df = df.select(*existing)
+    ensure_refreshed_table(spark, name, df.schema)
+    df = df.select(*spark.table(name).columns)
     if rows == 0 and on_empty == "keep":
-        ensure_table(spark, name, df.schema)
         return spark.table(name).count()
-    staging, previous = f"{name}__staging", f"{name}__previous"
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(staging)}")
-    df.write.format("parquet").mode("overwrite").saveAsTable(staging)
+    snapshot = _take_snapshot(df, name)
     if rows is None:
-        # Counting the written staging table reads Parquet footers only.
-        rows = spark.table(staging).count()
+        # Counting the written snapshot reads Parquet footers only.
+        rows = spark.table(snapshot).count()
         if rows == 0 and on_empty == "keep":
-            spark.sql(f"DROP TABLE IF EXISTS {_quote(staging)}")
-            ensure_table(spark, name, df.schema)
+            spark.sql(f"DROP TABLE IF EXISTS {_quote(snapshot)}")
             return spark.table(name).count()
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(previous)}")
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(previous)}")
-    spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(name)}")
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(previous)}")
+    _replace(df, name, snapshot)
     return rows
 
 
 def publish_table(df: DataFrame, name: str) -> None:
-    """Replace table `name`, schema included, with a typed DataFrame."""
-    df.write.format("parquet").mode("overwrite").option("overwriteSchema", "true").saveAsTable(name)
+    """Replace table `name`, schema included, with a typed DataFrame; a write that fails leaves the old table."""
+    _replace(df, name)
 
 
 def append_table(df: DataFrame, name: str) -> None:

@@ -6,6 +6,8 @@ import csv
 import glob
 import io
 import os
+import threading
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from subscriber_analytics.operators.export import csv_lines, export_table_csv
 from subscriber_analytics.plans import publishing, warehouse
 from subscriber_analytics.plans.sql_statements import stated_sql
-from subscriber_analytics.sinks.catalog import ensure_table, refresh_table
+from subscriber_analytics.sinks.catalog import KEPT_SNAPSHOTS, ensure_refreshed_table, publish_table, refresh_table
 from subscriber_analytics.sources.tables import raw_users, read_table
 
 from .duck import connect, rows, same_rows
@@ -131,17 +133,62 @@ def test_quoting_in_export_lines(spark):
     assert [r.line for r in csv_lines(df).collect()] == ["id,a,b,c,d", '1,"a,b","q""x","l\nm",']
 
 
-def test_stop_between_renames_loses_nothing(spark):
+def test_readers_never_miss_a_refreshed_table(spark):
+    db = _db("readers")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {db}")
+    size = 1000
+    refresh_table(spark.range(size), f"{db}.t")
+    counts, errors, done = [], [], threading.Event()
+
+    def read():
+        while not done.is_set():
+            try:
+                counts.append(spark.table(f"{db}.t").count())
+            except Exception as error:
+                errors.append(error)
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    for version in range(2, 8):
+        refresh_table(spark.range(version * size), f"{db}.t")
+    done.set()
+    reader.join()
+    assert not errors
+    assert len(set(counts)) > 1 and set(counts) <= {version * size for version in range(1, 8)} and counts == sorted(counts)
+    assert len([t for t in spark.catalog.listTables(db) if t.name != "t"]) == KEPT_SNAPSHOTS
+
+
+def test_stops_during_a_refresh_lose_nothing(spark):
     db = _db("stopped")
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {db}")
-    refresh_table(spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string"), f"{db}.t")
-    # As a stop between the two renames of a refresh leaves it.
-    spark.sql(f"ALTER TABLE {db}.t RENAME TO {db}.t__previous")
-    empty = spark.createDataFrame([], "id bigint, v string")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
+    empty = rows.limit(0)
+    # A table that was not kept in snapshots before is taken over with its rows.
+    rows.write.saveAsTable(f"{db}.t")
     assert refresh_table(empty, f"{db}.t", on_empty="keep") == 2
-    spark.sql(f"ALTER TABLE {db}.t RENAME TO {db}.t__previous")
-    ensure_table(spark, f"{db}.t", empty.schema)
-    assert spark.table(f"{db}.t").count() == 2
+    refresh_table(rows.limit(1), f"{db}.t")
+    assert spark.table(f"{db}.t").count() == 1
+    # As a stop leaves it that comes after the new rows are written and before they are shown.
+    rows.write.saveAsTable(f"{db}.t__{time.time_ns():020d}")
+    assert spark.table(f"{db}.t").count() == 1
+    # As a stop leaves it that comes while a table is taken over.
+    rows.write.saveAsTable(f"{db}.u")
+    spark.sql(f"ALTER TABLE {db}.u RENAME TO {db}.u__{0:020d}")
+    assert refresh_table(empty, f"{db}.u", on_empty="keep") == 2
+    ensure_refreshed_table(spark, f"{db}.u", empty.schema)
+    assert spark.table(f"{db}.u").count() == 2
+
+
+def test_failed_publish_keeps_the_old_table(spark):
+    db = _db("publish")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {db}")
+    publish_table(spark.createDataFrame([(1, "a")], "id bigint, v string"), f"{db}.t")
+    bad = spark.range(3).select(F.raise_error(F.lit("write fails")).cast("string").alias("other"))
+    with pytest.raises(Exception):
+        publish_table(bad, f"{db}.t")
+    assert [tuple(r) for r in spark.table(f"{db}.t").collect()] == [(1, "a")]
+    publish_table(spark.range(3).withColumnRenamed("id", "other"), f"{db}.t")
+    assert spark.table(f"{db}.t").columns == ["other"]
 
 
 def test_export_leaves_line_breaks_in_fields_alone(spark, scratch_dir):
