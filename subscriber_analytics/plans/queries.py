@@ -513,6 +513,19 @@ def user_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upserts.publish_user_changes(raw_users(spark, tables_dir), db)
 
 
+def withdraw_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take the files of March 2025 back out of the merged users table; return what became of their users."""
+    from pyspark.sql import functions as F
+
+    from subscriber_analytics.functions import business_date
+
+    raw = raw_users(spark, tables_dir)
+    db = run_namespace(spark, WAREHOUSE_NAMESPACE)
+    upserts.upsert_users_by_email(raw, db)
+    faulty = raw.where(F.trunc(business_date("src_file"), "month") == F.lit("2025-03-01").cast("date"))
+    return upserts.withdraw_deliveries(raw, faulty, db)
+
+
 def monthly_revenue_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each month's recurring revenue, split into new, returned, expanded, contracted and lost."""
     from pyspark.sql import functions as F

@@ -89,3 +89,45 @@ def test_recent_logins_lie_around_the_business_date(spark):
     df = spark.createDataFrame([(file, "Free", a, d) for a, d in logins], "src_file string, subscription_type string, is_active boolean, d string")
     got = deliveries.active_flag_consistency(df.withColumn("last_login", F.col("d").cast("date"))).collect()
     assert [tuple(r) for r in got] == [(file, "Free", 5, 2, 1)]
+
+
+def _values(rows):
+    return {r.email: tuple(r[c] for c in upserts.COMPARED_COLUMNS) for r in rows}
+
+
+def test_change_feed_in_parts_equals_one_pass(spark, sf001):
+    raw = raw_users(spark, sf001)
+    files = [r.src_file for r in raw.groupBy("src_file").agg(F.min("landed_at").alias("t")).orderBy("t", "src_file").collect()]
+    first = raw.where(F.col("src_file").isin(files[: len(files) // 2]))
+    whole = upserts.publish_user_changes(raw, f"feed_whole_{os.getpid()}").collect()
+    db = f"feed_{os.getpid()}"
+    upserts.publish_user_changes(first, db)
+    upserts.publish_user_changes(raw, db)
+    # As a stop leaves it that comes before the last files were noted: the run is repeated.
+    ledger = f"{db}.{upserts.CHANGES_LEDGER_TABLE}"
+    last = spark.table(ledger).agg(F.max("batch")).first()[0]
+    spark.sql(f"ALTER TABLE {ledger} DROP PARTITION (batch = '{last}')")
+    upserts.publish_user_changes(raw, db)
+    parts = upserts.publish_user_changes(raw, db).collect()
+    assert sorted(map(repr, parts)) == sorted(map(repr, whole))
+    latest = {r.email: r for r in sorted(parts, key=lambda r: (r.landed_at, r.src_file))}
+    merged = upserts.latest_by_email(accepted_users(classify_users(raw, keep=SOURCE_ORDER)))
+    assert _values(latest.values()) == _values(merged.collect())
+
+
+def test_withdrawn_files_leave_no_trace(spark, sf001):
+    raw = raw_users(spark, sf001)
+    db = f"withdraw_{os.getpid()}"
+    before = {r.email: r for r in upserts.upsert_users_by_email(raw, db).collect()}
+    faulty = F.crc32("src_file") % 3 == 0
+    outcome = {r.email: r for r in upserts.withdraw_deliveries(raw, raw.where(faulty), db).collect()}
+    staying = raw.where(~faulty)
+    expected = {r.email: r for r in upserts.latest_by_email(accepted_users(classify_users(staying, keep=SOURCE_ORDER))).collect()}
+    assert {r.email: r for r in spark.table(f"{db}.{upserts.MERGED_TABLE}").collect()} == expected
+    changed = {email for email, row in before.items() if expected.get(email) != row}
+    assert set(outcome) == changed and {r.effect for r in outcome.values()} == {"restored", "removed"}
+    for email, row in outcome.items():
+        assert (row.withdrawn_file, row.withdrawn_line) == (before[email].src_file, before[email].line_no)
+        assert (row.src_file, row.line_no) == ((expected[email].src_file, expected[email].line_no) if email in expected else (None, None))
+    # Later merges pass over the withdrawn files.
+    assert {r.email: r for r in upserts.upsert_users_by_email(raw, db).collect()} == expected
