@@ -72,6 +72,27 @@ def classify_users(raw: DataFrame, keep: tuple[str, ...] = ("src_file", "line_no
     return typed.withColumn("reason", reason)
 
 
+def _repaired_date(text: Column) -> Column:
+    """The date of a text that goes on with a time, and day/month/year in the order of the others."""
+    day = F.regexp_replace(strip_text(text), r"(?Us)[\sT].*$", "")
+    return F.regexp_replace(day, r"^([0-9]+)/([0-9]+)/([0-9]+)$", "$3-$2-$1")
+
+
+def repaired_fields(prefix: str = "") -> dict[str, Column]:
+    """The fields whose usual typing mistakes have one clear meaning, as they should have been written.
+
+    Space around them goes; an age loses a fraction of zeros; a comma before
+    the last two digits of a spend is its decimal point; dates end where a
+    time begins and may be written day/month/year.
+    """
+    return {
+        "age": F.regexp_replace(strip_text(F.col(prefix + "age")), r"\.0+$", ""),
+        "monthly_spend": F.regexp_replace(strip_text(F.col(prefix + "monthly_spend")), r"([0-9]),([0-9]{2})$", "$1.$2"),
+        "signup_date": _repaired_date(F.col(prefix + "signup_date")),
+        "last_login": _repaired_date(F.col(prefix + "last_login")),
+    }
+
+
 def accepted_users(classified: DataFrame) -> DataFrame:
     """Rows that converted in every field, with the typed columns."""
     keep = [c for c in ("src_file", "line_no", "landed_at") if c in classified.columns]

@@ -27,6 +27,7 @@ from subscriber_analytics.operators import (
 )
 from subscriber_analytics.plans import publishing, upserts, warehouse
 from subscriber_analytics.plans.runs import ANALYTICS_NAMESPACE, WAREHOUSE_NAMESPACE, namespace, run_folder
+from subscriber_analytics.session import reliable_checkpoint
 from subscriber_analytics.sources import csv_text
 from subscriber_analytics.sources.tables import raw_users, read_table
 
@@ -368,6 +369,14 @@ def ingest_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(f"{db}.{warehouse.USERS_TABLE_NAME}")
 
 
+def repair_csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the export files, repair rejected records whose meaning is clear and add them; return all rejects."""
+    db = run_namespace(spark, WAREHOUSE_NAMESPACE)
+    records = reliable_checkpoint(csv_text.scan_csv_records(_csv_lines(spark, tables_dir)))
+    warehouse.load_csv_records(records, db)
+    return warehouse.repair_csv_rejects(records, db)
+
+
 # ---- history, sketches and clusters ---------------------------------------------
 
 

@@ -13,9 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subscriber_analytics.operators.cleaning import CLEAN_COLUMNS, accepted_users, classify_users, rejected_users
+from subscriber_analytics.operators.cleaning import (
+    CLEAN_COLUMNS,
+    accepted_users,
+    classify_users,
+    rejected_users,
+    repaired_fields,
+)
 from subscriber_analytics.operators.ordering import SOURCE_ORDER, assign_consecutive_ids
-from subscriber_analytics.schemas import USERS_TABLE, USERS_TABLE_COLUMNS
+from subscriber_analytics.schemas import USER_FIELDS, USERS_TABLE, USERS_TABLE_COLUMNS
 from subscriber_analytics.session import reliable_checkpoint
 from subscriber_analytics.sinks.catalog import append_table, ensure_namespace, ensure_refreshed_table, refresh_table
 
@@ -195,13 +201,13 @@ def build_warehouse(
 EXPORT_ORDER = ("file_name", "line_no")
 
 
-def _classified_exports(records: DataFrame) -> DataFrame:
+def _classified_exports(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Scanned export records with their typed columns and reject reason: the scan status, else the cleaning rule."""
     from subscriber_analytics.sources.csv_text import OK, only_well_formed
 
-    classified = classify_users(only_well_formed(records), keep=(*EXPORT_ORDER, "status", "record"))
+    classified = classify_users(only_well_formed(records), keep=(*EXPORT_ORDER, "status", "record", *keep))
     reason = F.when(F.col("status") != F.lit(OK), F.col("status")).otherwise(F.col("reason"))
-    return classified.select(*EXPORT_ORDER, "record", *CLEAN_COLUMNS, reason.alias("reason"))
+    return classified.select(*EXPORT_ORDER, "record", *keep, *CLEAN_COLUMNS, reason.alias("reason"))
 
 
 def _export_users(classified: DataFrame) -> DataFrame:
@@ -258,6 +264,43 @@ def ingest_csv_exports(lines: DataFrame, database: str, **options) -> LoadAudit:
     return load_csv_records(scan_csv_records(lines), database, **options)
 
 
+def repair_csv_rejects(records: DataFrame, database: str, table: str = USERS_TABLE_NAME) -> DataFrame:
+    """Repair what `load_csv_records` rejected of `records` and add it to the loaded table; return all rejects.
+
+    Rejects are judged again with `repaired_fields`, and without a byte-order
+    mark before their header. `open_reason` is the reason that remains. Those
+    without one get ids after the loaded rows, which are as many as there are
+    accepted records. A rerun gives the same ids and replaces what it added.
+    """
+    from subscriber_analytics.sources.csv_text import OK
+
+    spark = records.sparkSession
+    target = f"{database}.{table}"
+    written = [F.col(f).alias("written_" + f) for f in USER_FIELDS]
+    seen = _classified_exports(records.select("*", *written), keep=("unmarked_status", *["written_" + f for f in USER_FIELDS]))
+    accepted = seen.where(F.col("reason").isNull()).count()
+
+    fields = {f: F.col("written_" + f) for f in USER_FIELDS} | repaired_fields("written_")
+    rejects = seen.where(F.col("reason").isNotNull()).select(
+        *EXPORT_ORDER, F.col("record").alias("raw_record"), F.col("reason").alias("first_reason"), "unmarked_status",
+        *[column.alias(f) for f, column in fields.items()],
+    )
+    judged = classify_users(rejects, keep=(*EXPORT_ORDER, "raw_record", "first_reason", "unmarked_status"))
+    open_reason = F.when(F.col("unmarked_status") != F.lit(OK), F.col("unmarked_status")).otherwise(F.col("reason"))
+    judged = reliable_checkpoint(
+        judged.select(*EXPORT_ORDER, "raw_record", "first_reason", *CLEAN_COLUMNS, open_reason.alias("open_reason"))
+    )
+    repaired = judged.where(F.col("open_reason").isNull())
+    numbered = reliable_checkpoint(assign_consecutive_ids(repaired, EXPORT_ORDER, "id", start=accepted + 1))
+    loaded = spark.table(target).where(F.col("id") <= accepted)
+    refresh_table(loaded.unionByName(numbered.select(*USERS_TABLE_COLUMNS)), target)
+
+    still_open = judged.where(F.col("open_reason").isNotNull()).withColumns({c: F.lit(None) for c in repaired_fields()})
+    return still_open.unionByName(numbered, allowMissingColumns=True).select(
+        *EXPORT_ORDER, "raw_record", F.col("first_reason").alias("reason"), "open_reason", "id", *repaired_fields()
+    )
+
+
 def quarantine_rejects(raw: DataFrame, database: str, table: str = QUARANTINE_TABLE_NAME) -> DataFrame:
     """Write the rejected raw rows, with reason and raw text, to a quarantine table; return it."""
     spark = raw.sparkSession
