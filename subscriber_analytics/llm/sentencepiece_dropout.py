@@ -2,10 +2,10 @@
 
 A merge-type (BPE) model joins neighbouring pieces, best-scored merge first.
 With dropout, a candidate that comes up on the agenda is skipped with a given
-probability, which gives other segmentations of the same text. Each occurrence
-of a word is drawn on its own: the numbers of candidates between two skipped
-ones are drawn along the text, from a generator keyed by the seed, the variant
-and the text, so every run and every executor gives the same pieces.
+probability, which gives other segmentations of the same text. A hash, keyed
+by the seed, the variant and the text, of a word's place in the text tells which
+candidate is skipped next, so each occurrence of a word is drawn on its own,
+and every run and every executor gives the same pieces.
 
 Merges never join what no piece of the model holds together, such as a word
 and the space after it, so a text is cut there. What a word becomes depends
@@ -17,15 +17,15 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain, repeat
-from math import log, log1p
-from random import Random
+from itertools import chain, count
+from math import log1p
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import xxhash
 from pyspark.sql import Column
@@ -35,6 +35,7 @@ SPACE = "▁"
 _NEVER = float("inf")
 _SHORT = 48
 _KEPT = 64
+_TEXTS_TOGETHER = 200
 # Runs of letters and of other signs, each with the spaces before it (raised digits are no letters, though
 # the class of word signs holds them); then just what lies between spaces.
 _WORDS = (r" *[^\W\d_²³¹]+| *\n| *(?:[^\w \n]|[\d_²³¹])+| +", r" *[^ ]+| +")
@@ -141,80 +142,166 @@ class PieceModel:
                 heappush(agenda, (costs[longer], previous, longer))
         return [part for part in parts if part is not None], done
 
-    def decode(self, ids: Sequence[int]) -> str:
-        """The text of the pieces, without the space that encoding puts in front."""
-        return b"".join(map(self.contents.__getitem__, ids))[1:].decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=2)
 def _model(serialized: bytes) -> PieceModel:
     return PieceModel(serialized)
 
 
-class _Recent(dict):
-    """Encoded words as bytes of 32-bit ids, each with its merges after the last skipped one, filled on first use.
+@lru_cache(maxsize=2)
+def _contents(serialized: bytes) -> pa.Array:
+    """What each piece stands for in a text."""
+    return pa.array(_model(serialized).contents, pa.binary())
 
-    When full, the words move aside and return on their next use, so frequent ones stay.
-    """
 
-    LIMIT = 100_000
+def _draws(keys: np.ndarray, places: np.ndarray, turn: int) -> np.ndarray:
+    """Numbers from 0 to below 1 by a keyed hash of each place and turn."""
+    mixed = keys + (places.astype(np.uint64) << np.uint64(16)) + np.uint64(turn + 1)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+    return (mixed >> np.uint64(11)) * 2.0**-53
 
-    def __init__(self, encode: Callable[..., tuple[list[int], int]]):
-        self._encode = encode
-        self._aside: dict = {}
 
-    def __missing__(self, key: str | tuple) -> tuple[bytes, int]:
-        encoded = self._aside.get(key)
-        if encoded is None:
-            ids, rest = self._encode(key)
-            encoded = array("i", ids).tobytes(), rest
-        if len(self) >= self.LIMIT:
-            self._aside = dict(self)
-            self.clear()
-        if len(key) < _KEPT:
-            self[key] = encoded
-        return encoded
+def _gaps(draws: np.ndarray, dropout: float) -> np.ndarray:
+    """How many merges are carried out before one is skipped, if each is skipped with probability `dropout`."""
+    return np.floor(np.log1p(-draws) / log1p(-dropout)) if dropout < 1 else np.zeros(len(draws))
 
 
-def _gaps(key: int, dropout: float) -> Iterator[float]:
-    """Numbers of merges between skipped ones, if each merge is skipped with probability `dropout`."""
-    if dropout <= 0:
-        return repeat(_NEVER)
-    draw = Random(key).random
-    scale = 1 / log1p(-dropout) if dropout < 1 else 0.0
-    return (int(log(1.0 - draw()) * scale) for _ in repeat(None))
+class _Agenda:
+    """Merges the pieces of many words side by side, for words that only hold signs which are pieces themselves."""
+
+    def __init__(self, model: PieceModel):
+        pairs = {}
+        self._factor = len(model.contents) + 1
+        self._signs = np.full(0x110000, -1, np.int32)
+        self._costs = np.full(len(model.contents) + 1, np.inf)
+        for text, piece in model.ids.items():
+            self._costs[piece] = model.costs[text]
+            if len(text) == 1:
+                self._signs[ord(text)] = piece
+            for cut in range(1, len(text)):
+                left, right = model.ids.get(text[:cut]), model.ids.get(text[cut:])
+                if left is not None and right is not None:
+                    pairs[left * self._factor + right + 1] = piece
+        self._signs[ord(" ")], self._signs[ord(SPACE)] = self._signs[ord(SPACE)], -1
+        self._pairs = np.array(sorted(pairs))
+        self._joined = np.array([pairs[pair] for pair in self._pairs.tolist()])
+
+    def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The piece that two neighbours make, or -1."""
+        pairs = left * self._factor + right + 1
+        at = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
+        return np.where(self._pairs[at] == pairs, self._joined[at], -1)
+
+    def merge(self, words: list[str], skips: Callable[[np.ndarray, int], np.ndarray]) -> list[bytes | None]:
+        """Piece ids of each word as bytes of 32-bit ids; None for a word with a sign that is no piece.
+
+        `skips(numbers, turn)` tells for the words with these numbers whether
+        the candidate that comes up in this turn is skipped.
+        """
+        found: list[bytes | None] = [None] * len(words)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        for size in np.unique(sizes).tolist():
+            own = np.flatnonzero(sizes == size)
+            points = np.frombuffer("".join([words[at] for at in own.tolist()]).encode("utf-32-le"), np.uint32)
+            signs = self._signs[points].reshape(-1, size)
+            known = (signs >= 0).all(axis=1)
+            own, end = own[known], int(known.sum()) * size
+            # Places run through all words; the one after the last stands for no neighbour.
+            piece = np.append(signs[known].ravel(), -1).astype(np.int64)
+            after, before = np.arange(1, end + 2), np.arange(-1, end)
+            after[size - 1 :: size] = before[::size] = after[end] = before[end] = end
+            joined = self._join(piece, piece[after])
+            costs = self._costs[joined]
+            by_word = costs[:end].reshape(-1, size)
+            active, turn = np.arange(len(own)), 0
+            while len(active):
+                at = active * size + by_word[active].argmin(axis=1)
+                open_ones = costs[at] < np.inf
+                active, at = active[open_ones], at[open_ones]
+                skipped = skips(own[active], turn)
+                costs[at[skipped]] = np.inf
+                at = at[~skipped]
+                right = after[at]
+                piece[at], piece[right], costs[right] = joined[at], -1, np.inf
+                after[at] = after[right]
+                before[after[right]] = at
+                before[end] = end
+                for place in (at, before[at]):
+                    joined[place] = self._join(piece[place], piece[after[place]])
+                    costs[place] = self._costs[joined[place]]
+                turn += 1
+            left = piece[:end] >= 0
+            ids = piece[:end][left].astype(np.int32).tobytes()
+            edges = (4 * np.concatenate(([0], np.cumsum(left.reshape(-1, size).sum(axis=1))))).tolist()
+            for number, first, last in zip(own.tolist(), edges, edges[1:]):
+                found[number] = ids[first:last]
+        return found
 
 
 class _Encoder:
-    """Encodes texts, each occurrence of a word with merges skipped of its own."""
+    """Encodes texts, each occurrence of a word with merges skipped of its own.
+
+    Words are kept with their ids, as bytes of 32-bit ids, and their number of
+    merges. Only where one of these is skipped is a word merged anew.
+    """
+
+    LIMIT = 200_000
 
     def __init__(self, model: PieceModel):
-        self._model = model
-        self._whole = _Recent(model.encode_word)
-        self._varied = _Recent(lambda key: model.encode_word(key[0], iter(key[1:])))
-
-    def encode(self, text: str, gaps: Iterator[float]) -> bytes:
-        """Piece ids of a text as bytes of 32-bit ids."""
-        whole, varied = self._whole, self._varied
-        out = []
-        gap = next(gaps)
-        for word in self._model.words(" " + text):
-            encoded, rest = whole[word]
-            if gap < rest:
-                if len(word) < _KEPT:
-                    key = (word,)
-                    while gap < rest:
-                        key += (gap,)
-                        encoded, rest = varied[key]
-                        gap = next(gaps)
-                    gap -= rest
-                else:  # skips many merges, so all of them are drawn in one go
-                    encoded = array("i", self._model.encode_word(word, chain((gap,), gaps))[0]).tobytes()
-                    gap = next(gaps)
-            else:
-                gap -= rest
-            out.append(encoded)
-        return b"".join(out)
+        self._model, self._agenda = model, _Agenda(model)
+        self._clear()
+
+    def _clear(self) -> None:
+        self._numbers: dict[str, int] = {}
+        self._contents: list[bytes] = []
+        self._merges: list[int] = []
+
+    def _learn(self, words: set[str]) -> None:
+        """Keep words without skipped merges."""
+        new = [word for word in words if word not in self._numbers]
+        short = [word for word in new if len(word) < _KEPT]
+        merged = dict(zip(short, self._agenda.merge(short, lambda numbers, turn: np.zeros(len(numbers), bool))))
+        for word in new:
+            ids = merged.get(word)
+            merges = len(word) - len(ids) // 4 if ids is not None else 0
+            if ids is None:
+                found, merges = self._model.encode_word(word)
+                ids = array("i", found).tobytes()
+            self._numbers[word] = len(self._contents)
+            self._contents.append(ids)
+            self._merges.append(merges)
+
+    def encode(self, texts: list[str], keys: list[int], dropout: float) -> tuple[bytes, np.ndarray]:
+        """Piece ids of the texts, end to end, as bytes of 32-bit ids, and the number of ids of each."""
+        if len(self._contents) > self.LIMIT:
+            self._clear()
+        listed = [self._model.words(" " + text) if text else [] for text in texts]
+        words = list(chain.from_iterable(listed))
+        self._learn(set(words))
+        sizes = np.array([len(one) for one in listed])
+        ends = np.cumsum(sizes)
+        numbers = np.fromiter(map(self._numbers.__getitem__, words), np.int64, len(words))
+        parts = list(map(self._contents.__getitem__, numbers.tolist()))
+        if dropout > 0:
+            key = np.repeat(np.array(keys, np.uint64), sizes)
+            place = np.arange(len(words)) - np.repeat(ends - sizes, sizes)
+            gaps = _gaps(_draws(key, place, 0), dropout)
+            at = np.flatnonzero(gaps < np.array(self._merges)[numbers])
+            key, place, gaps = key[at], place[at], gaps[at]
+
+            def skips(own: np.ndarray, turn: int) -> np.ndarray:
+                later = (gaps[own] < turn) & (_draws(key[own], place[own], turn) < dropout)
+                return later | (gaps[own] == turn)
+
+            short = [words[one] if len(words[one]) < _KEPT else SPACE for one in at.tolist()]
+            for own, (one, ids) in enumerate(zip(at.tolist(), self._agenda.merge(short, skips))):
+                if ids is None:
+                    turns = (int(_gaps(_draws(key[own : own + 1], place[own : own + 1], turn), dropout)[0]) for turn in count())
+                    ids = array("i", self._model.encode_word(words[one], turns)[0]).tobytes()
+                parts[one] = ids
+        lengths = np.concatenate(([0], np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)) // 4)))
+        return b"".join(parts), lengths[ends] - lengths[ends - sizes]
 
 
 @lru_cache(maxsize=2)
@@ -236,14 +323,16 @@ def encode_pieces(text: Column, model: bytes, variant: Column | None = None, dro
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array, variants: pa.Array) -> pa.Array:
         encoder = _encoder(model)
-        values, ends = bytearray(), [0]
-        for text, variant in zip(texts, variants.to_pylist()):
-            if whole := text.as_py():
-                key = xxhash.xxh64_intdigest(f"{seed}:{variant or 0}:{whole}")
-                values += encoder.encode(whole, _gaps(key, dropout))
-            ends.append(len(values) // 4)
-        ids = pa.array(np.frombuffer(values, np.int32))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids, mask=texts.is_null())
+        values, sizes = bytearray(), [np.zeros(1, np.int64)]
+        for first in range(0, len(texts), _TEXTS_TOGETHER):
+            part = [text or "" for text in texts.slice(first, _TEXTS_TOGETHER).to_pylist()]
+            numbers = variants.slice(first, _TEXTS_TOGETHER).to_pylist()
+            keys = [xxhash.xxh64_intdigest(f"{seed}:{variant or 0}:{text}") for text, variant in zip(part, numbers)]
+            ids, lengths = encoder.encode(part, keys, dropout)
+            values += ids
+            sizes.append(lengths)
+        ends = np.cumsum(np.concatenate(sizes))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(values, np.int32)), mask=texts.is_null())
 
     # Spark repeats a deterministic function for each function that reads its result, such as decoding.
     once = encode.asNondeterministic()
@@ -255,8 +344,15 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        contents = _model(model).decode
-        texts = [contents(row.values.to_numpy(zero_copy_only=False).tolist()) if row.is_valid else None for row in rows]
+        contents = _contents(model)
+        texts = []
+        for first in range(0, len(rows), _TEXTS_TOGETHER):
+            part = rows.slice(first, _TEXTS_TOGETHER)
+            pieces = contents.take(part.flatten())
+            ends = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy())))
+            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces), b"")
+            # Encoding puts a space in front.
+            texts += [text[1:].decode("utf-8", "replace") if known else None for text, known in zip(joined.to_pylist(), part.is_valid().to_pylist())]
         return pa.array(texts, pa.string())
 
     return decode(ids)
