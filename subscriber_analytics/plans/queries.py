@@ -25,7 +25,7 @@ from subscriber_analytics.operators import (
     sketches,
     subscribers,
 )
-from subscriber_analytics.plans import publishing, upserts, warehouse
+from subscriber_analytics.plans import monitoring, publishing, upserts, warehouse
 from subscriber_analytics.plans.runs import ANALYTICS_NAMESPACE, WAREHOUSE_NAMESPACE, namespace, run_folder
 from subscriber_analytics.session import reliable_checkpoint
 from subscriber_analytics.sources import csv_text
@@ -242,6 +242,12 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_report(models, read_table(spark, tables_dir, "quality_checks"))
 
 
+def quality_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures of every declared check after each day of deliveries, to find the day that brought them."""
+    db = run_namespace(spark, WAREHOUSE_NAMESPACE)
+    return monitoring.follow_checks(raw_users(spark, tables_dir), read_table(spark, tables_dir, "quality_checks"), db)
+
+
 def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load users_csv, define its views and report the declared checks.
 

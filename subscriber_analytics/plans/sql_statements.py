@@ -57,6 +57,7 @@ _QUERIES = {
     "check_unique": "check_unique",
     "check_accepted_values": "check_accepted_values",
     "quality_report": "quality_report",
+    "quality_history": "quality_history",
     "duplicate_app_users": "duplicate_app_users",
     "email_case_collisions": "email_case_collisions",
     "file_reject_rates": "file_reject_rates",
