@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subscriber_analytics.operators.components import connected_components, join_per_key
-from subscriber_analytics.operators.ordering import assign_consecutive_ids
+from subscriber_analytics.operators.ordering import SOURCE_ORDER, assign_consecutive_ids
 from subscriber_analytics.session import reliable_checkpoint
 
 NODE = ("src_file", "line_no")
@@ -60,3 +60,38 @@ def duplicate_account_clusters(rows: DataFrame) -> DataFrame:
         .join(smallest, "label")
         .select(*NODE, "cluster_file", "cluster_line", "cluster_size")
     )
+
+
+def merged_user_profiles(rows: DataFrame, placeholder: str) -> DataFrame:
+    """One profile per person: the rows of each cluster merged, with the latest known value of every field.
+
+    The placeholder address links nobody and is nobody's email. Sign-up is
+    the earliest and last login the latest of a person's rows. All other
+    fields come from the last row in delivery order, texts from the last row
+    that has one. A row delivered twice counts once.
+    """
+    own = F.when(F.col("email") != F.lit(placeholder), F.col("email")).otherwise(F.lit(""))
+    people = reliable_checkpoint(rows.dropDuplicates(list(NODE)).withColumn("email", own))
+    clustered = people.join(duplicate_account_clusters(people), list(NODE))
+    order = F.struct(*SOURCE_ORDER)
+
+    def last(name: str):
+        return F.max_by(name, order).alias(name)
+
+    def last_text(name: str):
+        return F.coalesce(F.max_by(name, F.when(F.col(name) != F.lit(""), order)), F.lit("")).alias(name)
+
+    emails = F.array_sort(F.collect_set(F.when(F.col("email") != F.lit(""), F.col("email"))))
+    return clustered.groupBy("cluster_file", "cluster_line").agg(
+        F.count(F.lit(1)).alias("records"),
+        emails.alias("emails"),
+        last_text("name"),
+        last("age"),
+        last_text("country"),
+        last_text("city"),
+        F.min("signup_date").alias("signup_date"),
+        F.max("last_login").alias("last_login"),
+        last("is_active"),
+        last_text("subscription_type"),
+        last("monthly_spend"),
+    )

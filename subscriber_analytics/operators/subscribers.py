@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subscriber_analytics.functions import utc_date
+from subscriber_analytics.functions import business_date, utc_date
 from subscriber_analytics.operators.components import join_per_key
 from subscriber_analytics.operators.ordering import SOURCE_ORDER
 from subscriber_analytics.session import reliable_checkpoint
@@ -97,6 +97,75 @@ def monthly_revenue_movements(rows: DataFrame) -> DataFrame:
     )
 
 
+def restated_monthly_revenue(rows: DataFrame) -> DataFrame:
+    """Paying users and revenue per month and plan, as reported when the month closed and as known now.
+
+    A month closes one day after its end. Late files change it only in
+    hindsight, though they count for the months that closed after them. A
+    user's row for a month is the one with the latest business date up to its
+    end; they pay if it is active and its spend positive.
+
+    Each row counts from a month on: now from that of its business date, and
+    in the reports from the first month that closed after it landed as well.
+    Rows are reduced to one per email, view and such month, so an email's
+    history is no longer than the calendar. A user then adds to a plan in the
+    month they join it and takes off in the month they leave it.
+    """
+    day = business_date("src_file")
+    month = F.trunc(day, "month")
+    closed = F.greatest(month, F.trunc(F.date_sub(utc_date("landed_at"), 1), "month"))
+    views = F.array(
+        F.struct(F.lit("reported").alias("view"), closed.alias("month")), F.struct(F.lit("final").alias("view"), month.alias("month"))
+    )
+    pays = F.col("is_active") & (F.col("monthly_spend") > 0)
+    state = F.struct(
+        day.alias("day"), *SOURCE_ORDER, "subscription_type", F.when(pays, F.col("monthly_spend")).alias("revenue")
+    )
+    latest = (
+        rows.where(day.isNotNull())
+        .select("email", state.alias("state"), views.alias("views"))
+        .select("email", "state", F.inline("views"))
+        .groupBy("email", "view", "month")
+        .agg(F.max("state").alias("state"))
+    )
+    by_month = Window.partitionBy("email", "view").orderBy("month")
+    known = latest.withColumn("now", F.max("state").over(by_month)).withColumn("before", F.lag("now").over(by_month))
+
+    def moves(version: str, sign: int):
+        revenue = F.col(f"{version}.revenue")
+        return F.struct(
+            F.col(f"{version}.subscription_type").alias("subscription_type"),
+            F.when(revenue.isNotNull(), F.lit(sign)).otherwise(F.lit(0)).alias("users"),
+            (F.coalesce(revenue, F.lit(0)) * F.lit(sign)).cast("decimal(18,2)").alias("revenue"),
+        )
+
+    left = F.when(F.col("before").isNotNull(), F.array(moves("before", -1))).otherwise(F.array())
+    changes = known.select("view", "month", F.inline(F.concat(F.array(moves("now", 1)), left)))
+    figures = [("reported", "users"), ("reported", "revenue"), ("final", "users"), ("final", "revenue")]
+    summed = reliable_checkpoint(
+        changes.groupBy("subscription_type", "month").agg(
+            F.max(F.when(F.col("view") == "final", F.col("month"))).alias("delivered"),
+            *[F.coalesce(F.sum(F.when(F.col("view") == view, F.col(name))), F.lit(0)).alias(f"{view}_{name}") for view, name in figures],
+        )
+    )
+    # One row per plan and month with changes from here on; each holds until the plan's next one.
+    last = summed.agg(F.max("delivered").alias("last"))
+    of_plan = Window.partitionBy("subscription_type").orderBy("month")
+    types = {"users": "long", "revenue": "decimal(28,2)"}
+    until = F.coalesce(F.add_months(F.lead("month").over(of_plan), -1), "last")
+    totals = (
+        summed.join(F.broadcast(last), F.col("month") <= F.col("last"))
+        .select(
+            "subscription_type", "month", until.alias("until"),
+            *[F.sum(f"{view}_{name}").over(of_plan).cast(types[name]).alias(f"{view}_{name}") for view, name in figures],
+        )
+        .withColumn("month", F.explode(F.expr("sequence(month, until, interval 1 month)")))
+    )
+    return totals.where((F.col("reported_users") > 0) | (F.col("final_users") > 0)).select(
+        F.date_format("month", "yyyy-MM").alias("month"), "subscription_type", *[f"{view}_{name}" for view, name in figures]
+    )
+
+
 def anonymised_release(users: DataFrame, k: int = 10) -> DataFrame:
     """User rows without identifiers in which every combination of age band, country and plan has at least k rows.
 

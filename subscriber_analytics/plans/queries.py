@@ -434,6 +434,11 @@ def duplicate_account_clusters(spark: SparkSession, tables_dir: str) -> DataFram
     return clusters.duplicate_account_clusters(_accepted_with_order(spark, tables_dir))
 
 
+def merged_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All accounts that probably belong to one person as a single profile."""
+    return clusters.merged_user_profiles(_accepted_with_order(spark, tables_dir), subscribers.PLACEHOLDER_EMAIL)
+
+
 # ---- publishing ------------------------------------------------------------------
 
 
@@ -468,6 +473,13 @@ def churn_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.score_activity(model, examples).select("src_file", "line_no", "score")
 
 
+def infer_missing_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn plans from deliveries before 2025-11-01, save the model, infer those that are missing or unlisted."""
+    examples = reliable_checkpoint(models.plan_examples(_accepted_with_order(spark, tables_dir)))
+    model = models.train_plan_model(examples, models.DEFAULT_TRAIN_BEFORE, run_folder(spark, "plan-model"))
+    return models.infer_plans(model, examples)
+
+
 def plan_migration_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moves between plans across successive deliveries: from_plan, to_plan, moves, users."""
     from pyspark.sql import functions as F
@@ -549,6 +561,13 @@ def monthly_revenue_movements(spark: SparkSession, tables_dir: str) -> DataFrame
     return subscribers.monthly_revenue_movements(rows)
 
 
+def restated_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paying users and revenue per month and plan: as reported at the month's close, and with late files."""
+    from pyspark.sql import functions as F
+
+    return subscribers.restated_monthly_revenue(_accepted_with_order(spark, tables_dir).where(F.col("email") != F.lit("")))
+
+
 def plan_survival_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each plan's subscribers still there after each 30-day period."""
     return subscribers.plan_survival_curve(_merged_users(spark, tables_dir))

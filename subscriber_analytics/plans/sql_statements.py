@@ -77,6 +77,7 @@ _QUERIES = {
     "country_label_variants": "country_label_variants",
     "user_change_feed": "user_change_feed",
     "monthly_revenue_movements": "monthly_revenue_movements",
+    "restated_monthly_revenue": "restated_monthly_revenue",
     "plan_survival_curve": "plan_survival_curve",
     "anonymised_user_release": "anonymised_user_release",
     "delivery_lag_percentiles": "delivery_lag_percentiles",

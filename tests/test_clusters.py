@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from subscriber_analytics.operators.cleaning import accepted_users, classify_users
-from subscriber_analytics.operators.clusters import duplicate_account_clusters
+from subscriber_analytics.operators.clusters import duplicate_account_clusters, merged_user_profiles
 from subscriber_analytics.operators.ordering import SOURCE_ORDER
 from subscriber_analytics.sources.tables import raw_users
 
@@ -53,3 +54,25 @@ def test_clusters_match_union_find(spark, data_root, folder):
     got = {(r.src_file, r.line_no): ((r.cluster_file, r.cluster_line), r.cluster_size)
            for r in duplicate_account_clusters(rows).collect()}
     assert got == _python_clusters(rows.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_profiles_hold_the_latest_known_values(spark, data_root, folder):
+    placeholder = "test@example.com"
+    rows = accepted_users(classify_users(raw_users(spark, os.path.join(data_root, folder)), keep=SOURCE_ORDER))
+    linked = rows.withColumn("email", F.when(F.col("email") == placeholder, "").otherwise(F.col("email"))).collect()
+    people = {}
+    own = {(r.src_file, r.line_no): r for r in linked}
+    for node, (root, _) in _python_clusters(linked).items():
+        people.setdefault(root, []).append(own[node])
+    got = merged_user_profiles(rows, placeholder).collect()
+    assert len(got) == len(people)
+    for profile in got:
+        nodes = sorted(people[profile.cluster_file, profile.cluster_line], key=lambda r: (r.landed_at, r.src_file, r.line_no))
+        assert profile.records == len(nodes)
+        assert profile.emails == sorted({r.email for r in nodes} - {""})
+        assert (profile.signup_date, profile.last_login) == (min(r.signup_date for r in nodes), max(r.last_login for r in nodes))
+        for name in ("age", "is_active", "monthly_spend"):
+            assert profile[name] == nodes[-1][name]
+        for name in ("name", "country", "city", "subscription_type"):
+            assert profile[name] == next((r[name] for r in reversed(nodes) if r[name] != ""), "")
