@@ -25,7 +25,7 @@ from subscriber_analytics.operators import (
     sketches,
     subscribers,
 )
-from subscriber_analytics.plans import monitoring, publishing, upserts, warehouse
+from subscriber_analytics.plans import erasure, monitoring, publishing, upserts, warehouse
 from subscriber_analytics.plans.runs import ANALYTICS_NAMESPACE, WAREHOUSE_NAMESPACE, namespace, run_folder
 from subscriber_analytics.session import reliable_checkpoint
 from subscriber_analytics.sources import csv_text
@@ -383,6 +383,17 @@ def repair_csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.repair_csv_rejects(records, db)
 
 
+def erase_expired_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the users table, then erase everyone last seen before 2025 from all tables; return the log."""
+    import datetime
+
+    db = run_namespace(spark, WAREHOUSE_NAMESPACE)
+    raw = raw_users(spark, tables_dir)
+    warehouse.ingest_users(raw, db)
+    others = (read_table(spark, tables_dir, name) for name in ("csv_lines", "app_users", "user_requests"))
+    return erasure.erase_expired_users(raw, *others, db, datetime.date(2025, 1, 1), subscribers.PLACEHOLDER_EMAIL)
+
+
 # ---- history, sketches and clusters ---------------------------------------------
 
 
