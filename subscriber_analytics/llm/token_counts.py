@@ -35,7 +35,8 @@ PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 BLOCK_CHARACTERS = 1 << 24
 _ROW_BITS, _TIMES_BITS = 20, 12
 _MOST_TIMES = (1 << _TIMES_BITS) - 1
-_BLOCK_BITS = 24
+# A row's key is its input partition, block and place in one long: 2^27 partitions of up to 65,536 blocks.
+_BLOCK_BITS = 16
 # A pre-token's postings are brought together from this many input partitions, so that a word found
 # in every document is spread over several tasks when the input is very large.
 _PARTITIONS_TOGETHER = 64
@@ -123,12 +124,15 @@ def token_counts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 
         counter = _counter(definition.value)
         block = TaskContext.get().partitionId() << _BLOCK_BITS
+        end = block + (1 << _BLOCK_BITS)
         for batch in batches:
             texts = [text.as_py() or "" for text in batch.column("text")]
             ends = np.cumsum([len(text) for text in texts]) // BLOCK_CHARACTERS
             for at in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
                 if not len(at):
                     continue
+                if block == end or len(at) > 1 << _ROW_BITS:
+                    raise OverflowError("an input partition or an Arrow batch holds too many rows; use smaller ones")
                 ids = batch.column("id").slice(at[0], len(at))
                 part = texts[at[0] : at[-1] + 1]
                 settled, postings = _postings(block, part, counter)
