@@ -24,6 +24,7 @@ FEATURE_BITS = 15
 FEATURES = 2 << FEATURE_BITS
 _TOTAL = 100.0
 _SLICE = 1 << 20
+_GROUPS = 1024
 
 
 def _ngram_features(text: str) -> Iterator[np.ndarray]:
@@ -156,13 +157,12 @@ def train_language_model(
         seen[feature] = number
     idf = np.log((1.0 + seen[FEATURES]) / (1.0 + seen[:FEATURES])) + 1.0
 
-    chosen = (
-        rows.select("id", "lang", F.xxhash64("id").alias("draw"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "id")))
-        .where(F.col("place") <= texts_per_language)
-        .select("id", "lang")
-        .distinct()
-    )
+    # Each partition passes on as many rows as are wanted in the end, so groups of partitions choose among theirs first.
+    chosen = rows.select("id", "lang", F.xxhash64("id").alias("draw"), (F.spark_partition_id() % _GROUPS).alias("group"))
+    for together in (["lang", "group"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*together).orderBy("draw", "id"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= texts_per_language)
+    chosen = chosen.select("id", "lang").distinct()
 
     def sparse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -280,6 +280,17 @@ def test_languages_are_told_apart(spark, data_root):
     assert {tuple(r[0]) for r in odd.select(language_id.identify_language(F.col("text"), model)).collect()} == {("und", 0.0)}
 
 
+def test_the_same_texts_train_whatever_the_partitions(spark, monkeypatch):
+    words = {"a": "river stone cloud", "b": "fluss stein wolke"}
+    rows = [(n, f"{words[lang]} {n * 7919}", lang) for n in range(300) for lang in words]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    weights = []
+    for partitions, groups in ((1, 1), (7, 3), (16, 1024)):
+        monkeypatch.setattr(language_id, "_GROUPS", groups)
+        weights.append(language_id.train_language_model(labelled.repartition(partitions), texts_per_language=20).weights)
+    assert weights[0].any() and all(np.array_equal(weights[0], other) for other in weights[1:])
+
+
 def test_wrong_language_labels_are_replaced(spark):
     schema = "doc_id long, text string, lang string"
     texts = {"en": "the cat sat on the mat", "ru": "кошка сидит на окне"}
