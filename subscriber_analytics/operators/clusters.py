@@ -10,55 +10,71 @@ where its rows lie. Connected components of the links are the clusters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subscriber_analytics.operators.components import connected_components, join_per_key
+from subscriber_analytics.operators.components import HOT_SHARE, connected_components, join_per_key
 from subscriber_analytics.operators.ordering import SOURCE_ORDER, assign_consecutive_ids
 from subscriber_analytics.session import reliable_checkpoint
 
 NODE = ("src_file", "line_no")
 
 
-def identity_keys(rows: DataFrame) -> DataFrame:
-    """Edges from a row (src_file, line_no) to each identity key it carries."""
+def identity_keys(nodes: DataFrame) -> DataFrame:
+    """Edges from a node to each identity key it carries."""
     email_key = F.when(F.col("email") != F.lit(""), F.concat(F.lit("e:"), F.col("email")))
     person_key = F.when(
         (F.col("name") != F.lit("")) & F.col("city").isNotNull() & F.col("signup_date").isNotNull(),
         F.concat_ws("\u0001", F.lit("p"), F.col("name"), F.col("city"), F.col("signup_date").cast("string")),
     )
-    edges = rows.select(*NODE, F.explode(F.array(email_key, person_key)).alias("key"))
-    return edges.where(F.col("key").isNotNull()).distinct()
+    edges = nodes.select("node", F.explode(F.array(email_key, person_key)).alias("key"))
+    return edges.where(F.col("key").isNotNull())
 
 
 def _links(edges: DataFrame) -> DataFrame:
-    """Each node linked to the smallest node that shares one of its keys: never more links than edges."""
-    per_key = edges.groupBy("key").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n"))
-    return join_per_key(edges, per_key, "key", edges.count()).select(F.col("node").alias("left"), F.col("first").alias("right"))
+    """Each node linked to the smallest node that shares one of its keys: never more links than edges.
+
+    Keys that may hold more than one in HOT_SHARE of the edges, a few thousand at
+    most, are found first and linked where their edges lie. The edges of
+    all others move once, to be sorted by key.
+    """
+    frequent = edges.freqItems(["key"], 1 / HOT_SHARE).first()[0]
+    is_hot = F.col("key").isin(list(frequent or []))
+    hot = edges.where(is_hot)
+    first = hot.groupBy("key").agg(F.min("node").alias("first"))
+    cold = edges.where(~is_hot).withColumn("first", F.min("node").over(Window.partitionBy("key")))
+    linked = hot.join(F.broadcast(first), "key").unionByName(cold)
+    return linked.select(F.col("node").alias("left"), F.col("first").alias("right"))
+
+
+def _clustered(nodes: DataFrame) -> DataFrame:
+    """The nodes that are linked to others: `node` and `component`, the smallest node of its cluster."""
+    return reliable_checkpoint(connected_components(_links(identity_keys(nodes))))
 
 
 def duplicate_account_clusters(rows: DataFrame) -> DataFrame:
     """Per distinct row: its cluster's smallest (src_file, line_no) and the cluster size.
 
     Rows are numbered in (src_file, line_no) order first, so labels are
-    plain longs whose minimum is the cluster's smallest row.
+    plain longs whose minimum is the cluster's smallest row. Rows without
+    links are clusters of their own and take no part in what follows.
     """
-    nodes = reliable_checkpoint(assign_consecutive_ids(rows.select(*NODE).distinct(), NODE, "node"))
-    edges = reliable_checkpoint(identity_keys(rows).join(nodes, list(NODE)).select("node", "key"))
-    labels = (
-        nodes.select("node")
-        .join(connected_components(_links(edges)), "node", "left")
-        .select("node", F.coalesce("component", "node").alias("label"))
-    )
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    keyed = rows.select(*NODE, "email", "name", "city", "signup_date")
+    nodes = assign_consecutive_ids(keyed, NODE, "node", distinct=True)
+    members = _clustered(nodes)
+    size = F.count(F.lit(1))
     smallest = nodes.select(
-        F.col("node").alias("label"), F.col("src_file").alias("cluster_file"), F.col("line_no").alias("cluster_line")
+        F.col("node").alias("component"), F.col("src_file").alias("cluster_file"), F.col("line_no").alias("cluster_line")
+    )
+    found = reliable_checkpoint(
+        members.groupBy("component").agg(size.alias("n"), size.alias("cluster_size")).join(smallest, "component")
     )
-    return (
-        labels.join(nodes, "node")
-        .join(sizes, "label")
-        .join(smallest, "label")
-        .select(*NODE, "cluster_file", "cluster_line", "cluster_size")
+    labelled = join_per_key(members, found, "component", members.count())
+    return nodes.join(labelled, "node", "left").select(
+        *NODE,
+        F.coalesce("cluster_file", "src_file").alias("cluster_file"),
+        F.coalesce("cluster_line", "line_no").alias("cluster_line"),
+        F.coalesce("cluster_size", F.lit(1)).cast("long").alias("cluster_size"),
     )
 
 

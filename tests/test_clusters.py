@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from subscriber_analytics.operators.cleaning import accepted_users, classify_users
-from subscriber_analytics.operators.clusters import duplicate_account_clusters, merged_user_profiles
+from subscriber_analytics.operators.clusters import _links, duplicate_account_clusters, merged_user_profiles
 from subscriber_analytics.operators.ordering import SOURCE_ORDER
 from subscriber_analytics.sources.tables import raw_users
 
@@ -48,6 +48,20 @@ def _python_clusters(rows):
     return {n: (root, sizes[root]) for n, root in roots.items()}
 
 
+@pytest.fixture()
+def no_broadcasts(spark):
+    """Joins are planned as for large tables."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_clusters_match_union_find(spark, data_root, folder):
     rows = accepted_users(classify_users(raw_users(spark, os.path.join(data_root, folder)), keep=SOURCE_ORDER))
@@ -76,3 +90,16 @@ def test_profiles_hold_the_latest_known_values(spark, data_root, folder):
             assert profile[name] == nodes[-1][name]
         for name in ("name", "country", "city", "subscription_type"):
             assert profile[name] == next((r[name] for r in reversed(nodes) if r[name] != ""), "")
+
+
+def test_links_lead_to_the_smallest_node_of_each_key_and_move_edges_once(spark, no_broadcasts):
+    # One key holds half of the edges, all others hold two.
+    edges = spark.range(4000).selectExpr("id as node", "if(id % 2 = 0, 'shared', cast(id div 4 as string)) as key")
+    edges = edges.unionByName(edges.where("key <> 'shared'").selectExpr("node + 4000 as node", "key"))
+    links = _links(edges)
+    # Once to sort the edges of rare keys, and once for the minimum of each frequent one.
+    assert _plan(links).count("Exchange hashpartitioning(key") == 2
+    first = {}
+    for edge in edges.orderBy("node").collect():
+        first.setdefault(edge.key, edge.node)
+    assert sorted(map(tuple, links.collect())) == sorted((edge.node, first[edge.key]) for edge in edges.collect())

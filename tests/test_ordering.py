@@ -85,3 +85,9 @@ def test_running_totals_match_python(spark):
         seen.setdefault((r.key, r.value), []).append(r.cum)
     assert {kv: max(c) for kv, c in seen.items()} == last
     assert len(got) == len(rows)
+
+
+def test_copies_get_one_number(spark):
+    df = spark.range(300).selectExpr("id div 3 as line_no", "cast(id div 3 as string) as text").repartition(5)
+    got = sorted((r.id, r.line_no, r.text) for r in assign_consecutive_ids(df, ("line_no",), "id", distinct=True, num_partitions=4).collect())
+    assert got == [(n + 1, n, str(n)) for n in range(100)]
