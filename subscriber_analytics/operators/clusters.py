@@ -87,27 +87,36 @@ def merged_user_profiles(rows: DataFrame, placeholder: str) -> DataFrame:
     that has one. A row delivered twice counts once.
     """
     own = F.when(F.col("email") != F.lit(placeholder), F.col("email")).otherwise(F.lit(""))
-    people = reliable_checkpoint(rows.dropDuplicates(list(NODE)).withColumn("email", own))
-    clustered = people.join(duplicate_account_clusters(people), list(NODE))
-    order = F.struct(*SOURCE_ORDER)
-
-    def last(name: str):
-        return F.max_by(name, order).alias(name)
+    people = assign_consecutive_ids(rows.withColumn("email", own), NODE, "node", distinct=True)
+    clustered = people.join(_clustered(people), "node", "left")
+    # Nodes are numbered by file and line, so this is the order of delivery.
+    order = F.struct("landed_at", "node")
 
     def last_text(name: str):
         return F.coalesce(F.max_by(name, F.when(F.col(name) != F.lit(""), order)), F.lit("")).alias(name)
 
     emails = F.array_sort(F.collect_set(F.when(F.col("email") != F.lit(""), F.col("email"))))
-    return clustered.groupBy("cluster_file", "cluster_line").agg(
+    merged = clustered.groupBy(F.coalesce("component", "node").alias("cluster")).agg(
+        F.min(F.struct(*NODE)).alias("first"),
         F.count(F.lit(1)).alias("records"),
         emails.alias("emails"),
-        last_text("name"),
-        last("age"),
-        last_text("country"),
-        last_text("city"),
+        F.max_by(F.struct("age", "is_active", "monthly_spend"), order).alias("last"),
+        *[last_text(name) for name in ("name", "country", "city", "subscription_type")],
         F.min("signup_date").alias("signup_date"),
         F.max("last_login").alias("last_login"),
-        last("is_active"),
-        last_text("subscription_type"),
-        last("monthly_spend"),
+    )
+    return merged.select(
+        F.col("first.src_file").alias("cluster_file"),
+        F.col("first.line_no").alias("cluster_line"),
+        "records",
+        "emails",
+        "name",
+        "last.age",
+        "country",
+        "city",
+        "signup_date",
+        "last_login",
+        "last.is_active",
+        "subscription_type",
+        "last.monthly_spend",
     )

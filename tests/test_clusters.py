@@ -103,3 +103,8 @@ def test_links_lead_to_the_smallest_node_of_each_key_and_move_edges_once(spark,
     for edge in edges.orderBy("node").collect():
         first.setdefault(edge.key, edge.node)
     assert sorted(map(tuple, links.collect())) == sorted((edge.node, first[edge.key]) for edge in edges.collect())
+
+
+def test_profiles_are_merged_without_moving_rows_by_file_name(spark, sf001, no_broadcasts):
+    rows = accepted_users(classify_users(raw_users(spark, sf001), keep=SOURCE_ORDER))
+    assert "hashpartitioning(src_file" not in _plan(merged_user_profiles(rows, "test@example.com"))
