@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from subscriber_analytics.functions import parse_date_strict, utc_date
 from subscriber_analytics.operators.api_users import stated_email
-from subscriber_analytics.operators.erasure import expired_people, person, without_people
+from subscriber_analytics.operators.erasure import expired_people, hashed_people, person, without_people
 from subscriber_analytics.plans.warehouse import USERS_TABLE_NAME
 from subscriber_analytics.session import Frames
 from subscriber_analytics.sinks.catalog import ensure_namespace, publish_table, refresh_table
@@ -65,20 +65,23 @@ def erase_expired_users(
         rows = rows.withColumn("table", F.lit(table))
         sightings = rows if sightings is None else sightings.unionByName(rows)
     expired = frames.keep(expired_people(sightings, COUNTS, cutoff))
+    pieces, bits = hashed_people(expired)
+    hashed = (frames.keep(pieces), bits)
 
     # A record with line breaks in its fields takes several lines of its file.
     gone = records.join(expired.select("person"), "person").select(
         "file_name", F.explode(F.sequence("line_no", "last_line")).alias("line_no")
     )
-    publish_table(without_people(raw, expired, of_row), f"{database}.raw_users")
-    publish_table(csv_lines.join(gone, ["file_name", "line_no"], "left_anti").select(*csv_lines.columns), f"{database}.csv_lines")
-    publish_table(without_people(app_users, expired, of_row), f"{database}.app_users")
-    publish_table(without_people(requests, expired, of_request), f"{database}.user_requests")
+    publish_table(without_people(raw, expired, of_row, hashed), f"{database}.raw_users")
+    publish_table(csv_lines.join(gone.hint("shuffle_hash"), ["file_name", "line_no"], "left_anti").select(*csv_lines.columns), f"{database}.csv_lines")
+    publish_table(without_people(app_users, expired, of_row, hashed), f"{database}.app_users")
+    publish_table(without_people(requests, expired, of_request, hashed), f"{database}.user_requests")
     loaded = f"{database}.{USERS_TABLE_NAME}"
     if spark.catalog.tableExists(loaded):
-        refresh_table(without_people(spark.table(loaded), expired, of_row), loaded, on_empty="clear")
+        refresh_table(without_people(spark.table(loaded), expired, of_row, hashed), loaded, on_empty="clear")
     log = f"{database}.{LOG_TABLE}"
     publish_table(expired.select(F.sha2("person", 256).alias("email_sha256"), "last_seen", *COUNTS), log)
     frames.drop(records)
     frames.drop(expired)
+    frames.drop(hashed[0])
     return spark.table(log)

@@ -9,6 +9,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from subscriber_analytics.operators.erasure import hashed_people, without_people
 from subscriber_analytics.plans import warehouse
 from subscriber_analytics.plans.erasure import erase_expired_users
 from subscriber_analytics.schemas import USER_FIELDS
@@ -74,3 +75,17 @@ def test_expired_people_leave_all_tables(spark):
     assert left("app_users") == sorted(map(str, app.where("id in (2, 3)").collect()))
     assert left("user_requests") == sorted(map(str, requests.where("request_id <> 1").collect()))
     assert {row.email for row in spark.table(f"{database}.users_csv").collect()} == {"kept@x.test", PLACEHOLDER, "", "new@x.test"}
+
+
+def test_only_rows_that_may_be_of_the_erased_are_moved(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id % 5 = 0, null, concat('p', id % 4000)) as email")
+    people = spark.range(0, 4000, 7).selectExpr("concat('p', id) as person")
+    hashed = hashed_people(people)
+    left = without_people(rows, people, F.col("email"), hashed)
+    assert left.columns == rows.columns
+    assert {r.id for r in left.collect()} == {n for n in range(20_000) if n % 5 == 0 or n % 4000 % 7}
+    # Were everyone erased, only the rows that are compared would go: those of `people` and few others.
+    everyone = spark.range(4000).selectExpr("concat('p', id) as person")
+    compared = rows.count() - without_people(rows, everyone, F.col("email"), hashed).count()
+    wanted = rows.count() - left.count()
+    assert wanted <= compared < wanted + 16_000 / 16
